@@ -28,9 +28,22 @@ def merge_additive(
     """
     keys = QUANTITY_KEYS if keys is None else keys
     measures = ["QuantitySum"] if measures is None else measures
+    flagged = merge_additive_flagged(state, delta, keys, measures)
+    return flagged.drop("_in_state", "_in_delta")
+
+
+def merge_additive_flagged(state: DataFrame, delta: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
+    """`merge_additive` plus `_in_state` / `_in_delta` flags, so a caller can count inserts
+    (for example with `DataFrame.observe`) in the same job that writes the result."""
     cols = keys + measures
-    both = state.select(*cols).unionByName(delta.select(*cols))
-    return both.groupBy(*keys).agg(*[F.sum(m).cast("bigint").alias(m) for m in measures])
+    both = state.select(*cols, F.lit(True).alias("_s"), F.lit(False).alias("_d")).unionByName(
+        delta.select(*cols, F.lit(False).alias("_s"), F.lit(True).alias("_d"))
+    )
+    return both.groupBy(*keys).agg(
+        *[F.sum(m).cast("bigint").alias(m) for m in measures],
+        F.bool_or("_s").alias("_in_state"),
+        F.bool_or("_d").alias("_in_delta"),
+    )
 
 
 def merge_quantity(state: DataFrame, delta: DataFrame) -> DataFrame:
@@ -44,6 +57,11 @@ def merge_stock(state: DataFrame, delta: DataFrame) -> DataFrame:
     A code on one side keeps that side's values. Every value reads the rows as
     they were before the update.
     """
+    return merge_stock_flagged(state, delta).drop("_in_state", "_in_delta")
+
+
+def merge_stock_flagged(state: DataFrame, delta: DataFrame) -> DataFrame:
+    """`merge_stock` plus `_in_state` / `_in_delta` flags."""
     o = state.select(
         "StockCode",
         F.col("Description").alias("o_desc"),
@@ -79,6 +97,8 @@ def merge_stock(state: DataFrame, delta: DataFrame) -> DataFrame:
         .otherwise(F.col("n_inst"))
         .cast("bigint")
         .alias("Instances"),
+        F.coalesce(F.col("o_here"), F.lit(False)).alias("_in_state"),
+        F.coalesce(F.col("n_here"), F.lit(False)).alias("_in_delta"),
     )
 
 
@@ -111,15 +131,32 @@ def key_violations(df: DataFrame, keys: list[str], table_name: str) -> DataFrame
     )
 
 
-def with_row_ids(df: DataFrame, start: Column | int, order_by: list[str], partitions: int | None = None) -> DataFrame:
+# Inputs of at most this many rows (a size the caller has counted) are numbered
+# with one sorted window instead of the distributed path below.
+SMALL_ROW_ID_INPUT = 200_000
+
+
+def with_row_ids(
+    df: DataFrame,
+    start: Column | int,
+    order_by: list,
+    partitions: int | None = None,
+    rows: int | None = None,
+) -> DataFrame:
     """Number rows 1..n in the given total order and add `start`, as a global row_number would.
 
-    Distributed: range-partition on the order, sort within partitions and take
+    When the caller passes a counted `rows` no larger than SMALL_ROW_ID_INPUT,
+    a single sorted window numbers them. Otherwise it is distributed:
+    range-partition on the order, sort within partitions and take
     each row's position from `monotonically_increasing_id`; the reliable
     checkpoint fixes partition contents so positions survive executor loss.
     Partition sizes (one row per partition) are summed into offsets and
     broadcast back, so no single task sees all rows.
     """
+    start_col = start if isinstance(start, Column) else F.lit(start)
+    if rows is not None and rows <= SMALL_ROW_ID_INPUT:
+        w = Window.orderBy(*order_by)
+        return df.withColumn("id", (start_col + F.row_number().over(w)).cast("bigint"))
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = (
@@ -137,7 +174,6 @@ def with_row_ids(df: DataFrame, start: Column | int, order_by: list[str], partit
         ).alias("_off"),
     )
     pos = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
-    start_col = start if isinstance(start, Column) else F.lit(start)
     return (
         ordered.join(F.broadcast(offsets), pid == F.col("_pid"))
         .withColumn("id", (start_col + F.col("_off") + pos + 1).cast("bigint"))

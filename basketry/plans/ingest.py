@@ -18,7 +18,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,10 +61,16 @@ def pending_batches(feed: DataFrame, recorded: list[int]) -> list[int]:
     return sorted(b for b in ids if b not in done)
 
 
-def load_batch(store: Store, raw_batch: DataFrame, batch_id: int, options: LoadOptions | None = None) -> tuple | None:
+def load_batch(
+    store: Store,
+    raw_batch: DataFrame,
+    batch_id: int,
+    options: LoadOptions | None = None,
+    recorded: list[int] | None = None,
+) -> tuple | None:
     """Load one batch into the store; returns its counts, or None if it was already recorded."""
     options = options or LoadOptions()
-    recorded = store.recorded_batches()
+    recorded = store.recorded_batches() if recorded is None else recorded
     if batch_id in recorded:
         return None
     version = store.current_version(recorded)
@@ -78,51 +84,57 @@ def load_batch(store: Store, raw_batch: DataFrame, batch_id: int, options: LoadO
             F.count("*").alias("raw"),
             F.count_if(F.size("reasons") == 0).alias("accepted"),
         ).collect()[0]
+        raw, acc = int(split.raw), int(split.accepted)
 
-        append_audit_batch(store, tagged, batch_id)
+        append_audit_batch(store, tagged, batch_id, raw - acc)
         if options.stop_after == "audit":
             raise StopRequested("audit")
 
         typed = V.to_typed(V.accepted(tagged))
         clean = (V.dedupe(typed) if options.dedupe else typed).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            append_clean_batch(store, clean, batch_id)
+            clean_count = clean.count()
+            append_clean_batch(store, clean, batch_id, clean_count)
             if options.stop_after == "clean":
                 raise StopRequested("clean")
 
-            q_delta = R.quantity_delta(clean, by_batch=False)
-            s_delta = R.stock_delta(clean, by_batch=False)
-            new_keys = q_delta.join(q_state, S.QUANTITY_KEYS, "left_anti").count()
-            new_codes = s_delta.join(s_state, "StockCode", "left_anti").count()
-            clean_count = clean.count()
-
-            store.write_snapshot("retail_agg", M.merge_quantity(q_state, q_delta), batch_id)
+            q_obs, s_obs = Observation(f"quantity_{batch_id}"), Observation(f"stock_{batch_id}")
+            inserts = F.count_if(~F.col("_in_state") & F.col("_in_delta")).alias("inserts")
+            q_merged = M.merge_additive_flagged(
+                q_state, R.quantity_delta(clean, by_batch=False), S.QUANTITY_KEYS, ["QuantitySum"]
+            ).observe(q_obs, inserts)
+            store.write_snapshot("retail_agg", q_merged.drop("_in_state", "_in_delta"), batch_id)
             if options.stop_after == "quantity":
                 raise StopRequested("quantity")
-            store.write_snapshot("stock_info", M.merge_stock(s_state, s_delta), batch_id)
+            s_merged = M.merge_stock_flagged(s_state, R.stock_delta(clean, by_batch=False)).observe(s_obs, inserts)
+            store.write_snapshot("stock_info", s_merged.drop("_in_state", "_in_delta"), batch_id)
             if options.stop_after == "stock":
                 raise StopRequested("stock")
+            new_keys, new_codes = int(q_obs.get["inserts"]), int(s_obs.get["inserts"])
         finally:
             clean.unpersist()
     finally:
         tagged.unpersist()
 
     store.record_batch(batch_id)
-    raw, acc = int(split.raw), int(split.accepted)
     return (batch_id, raw, acc, raw - acc, clean_count, acc - clean_count, new_keys, new_codes)
 
 
-def append_audit_batch(store: Store, tagged: DataFrame, batch_id: int) -> None:
+def append_audit_batch(store: Store, tagged: DataFrame, batch_id: int, rows: int | None = None) -> None:
     """Write the batch's rejected lines, raw text and reasons, with ids above the audit log's."""
     audit = V.rejected(tagged).select(*S.LINE_COLUMNS, "reasons", "batch_id")
-    audit = M.with_row_ids(audit, store.max_audit_id(), AUDIT_ID_ORDER)
-    store.write_log_batch("retail_audit", audit.select(*S.AUDIT_LOG.fieldNames()), batch_id)
+    start = store.max_audit_id()
+    with_ids = M.with_row_ids(audit, start, AUDIT_ID_ORDER, rows=rows)
+    store.write_log_batch("retail_audit", with_ids.select(*S.AUDIT_LOG.fieldNames()), batch_id)
+    store.advance_id("retail_audit", start, with_ids.count() if rows is None else rows)
 
 
-def append_clean_batch(store: Store, clean: DataFrame, batch_id: int) -> None:
+def append_clean_batch(store: Store, clean: DataFrame, batch_id: int, rows: int | None = None) -> None:
     """Write the batch's clean lines with ids continuing above every recorded id."""
-    with_ids = M.with_row_ids(clean, store.max_clean_id(), M.CLEAN_ID_ORDER)
+    start = store.max_clean_id()
+    with_ids = M.with_row_ids(clean, start, M.CLEAN_ID_ORDER, rows=rows)
     store.write_log_batch("retail_atomic", with_ids.select(*S.CLEAN_LOG.fieldNames()), batch_id)
+    store.advance_id("retail_atomic", start, with_ids.count() if rows is None else rows)
 
 
 def stage_pending(store: Store, feed: DataFrame, pending: list[int]) -> DataFrame:
@@ -155,9 +167,10 @@ def ingest_batches(
     staged = stage_pending(store, feed, pending)
     results = []
     for b in pending:
-        counts = load_batch(store, staged.filter(F.col("batch_id") == b), b, options)
+        counts = load_batch(store, staged.filter(F.col("batch_id") == b), b, options, recorded)
         if counts is not None:
             results.append(counts)
+            recorded = recorded + [b]
     return results
 
 

@@ -89,6 +89,8 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
         self.fs = _FileSystem(spark, self.root)
+        # Highest ids handed out in this process; read from the logs once, then advanced.
+        self._max_ids: dict[str, int] = {}
 
     # ---- paths -------------------------------------------------------------
     def path(self, table: str) -> str:
@@ -149,6 +151,7 @@ class Store:
         """Empty every table, the catalog and the batch record included; schemas stay."""
         for table, (schema, _) in S.STORED_TABLES.items():
             self._write_empty(table, schema)
+        self._max_ids.clear()
 
     # ---- reads -------------------------------------------------------------
     def recorded_batches(self) -> list[int]:
@@ -189,14 +192,26 @@ class Store:
         version = self.current_version() if version is None else version
         return self.spark.read.schema(S.STOCK_STATE).parquet(self._snapshot("stock_info", version))
 
+    def max_id(self, table: str) -> int:
+        """Highest id in a log's recorded batches (0 when empty).
+
+        Read from the id column once per store object (a one-column scan),
+        then advanced by `advance_id` as batches are appended.
+        """
+        if table not in self._max_ids:
+            log = self.read_clean_log() if table == "retail_atomic" else self.read_audit_log()
+            row = log.agg(F.max("id").alias("m")).collect()[0]
+            self._max_ids[table] = int(row.m or 0)
+        return self._max_ids[table]
+
+    def advance_id(self, table: str, start: int, rows: int) -> None:
+        self._max_ids[table] = max(self._max_ids.get(table, 0), start + rows)
+
     def max_clean_id(self) -> int:
-        """Highest id in the recorded clean log (0 when empty)."""
-        row = self.read_clean_log().agg(F.max("id").alias("m")).collect()[0]
-        return int(row.m or 0)
+        return self.max_id("retail_atomic")
 
     def max_audit_id(self) -> int:
-        row = self.read_audit_log().agg(F.max("id").alias("m")).collect()[0]
-        return int(row.m or 0)
+        return self.max_id("retail_audit")
 
     # ---- writes ------------------------------------------------------------
     def write_log_batch(self, table: str, df: DataFrame, batch_id: int) -> None:
