@@ -73,6 +73,7 @@ def load_batch(
     recorded = store.recorded_batches() if recorded is None else recorded
     if batch_id in recorded:
         return None
+    store.discard_pending_ids()
     version = store.current_version(recorded)
     q_state = store.read_quantity_state(version)
     s_state = store.read_stock_state(version)

@@ -89,8 +89,11 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
         self.fs = _FileSystem(spark, self.root)
-        # Highest ids handed out in this process; read from the logs once, then advanced.
+        # Highest ids of the recorded batches; read from the logs once, then advanced
+        # when a batch is recorded. Ids of an unrecorded batch stay pending, so a
+        # rerun after a stop numbers that batch again from the same start.
         self._max_ids: dict[str, int] = {}
+        self._pending_ids: dict[str, int] = {}
 
     # ---- paths -------------------------------------------------------------
     def path(self, table: str) -> str:
@@ -152,6 +155,7 @@ class Store:
         for table, (schema, _) in S.STORED_TABLES.items():
             self._write_empty(table, schema)
         self._max_ids.clear()
+        self._pending_ids.clear()
 
     # ---- reads -------------------------------------------------------------
     def recorded_batches(self) -> list[int]:
@@ -205,7 +209,11 @@ class Store:
         return self._max_ids[table]
 
     def advance_id(self, table: str, start: int, rows: int) -> None:
-        self._max_ids[table] = max(self._max_ids.get(table, 0), start + rows)
+        """Note the ids a batch used; they count once the batch is recorded."""
+        self._pending_ids[table] = start + rows
+
+    def discard_pending_ids(self) -> None:
+        self._pending_ids.clear()
 
     def max_clean_id(self) -> int:
         return self.max_id("retail_atomic")
@@ -228,3 +236,6 @@ class Store:
         self.spark.createDataFrame([(loaded_at,)], "loaded_at timestamp_ntz").write.mode("overwrite").parquet(
             self._partition("loaded_batches", batch_id)
         )
+        for table, top in self._pending_ids.items():
+            self._max_ids[table] = max(self._max_ids.get(table, 0), top)
+        self._pending_ids.clear()
