@@ -55,13 +55,20 @@ def legacy_rules() -> dict[str, Column]:
     }
 
 
+def names_where(conditions: Mapping[str, Column]) -> Column:
+    """array<string> of the names whose condition holds, in the given order.
+
+    A concat of one- or zero-element arrays: unlike a filter with a lambda it
+    is code-generated, so the conditions stay in whole-stage code generation.
+    """
+    empty = F.array().cast("array<string>")
+    return F.concat(*[F.when(cond, F.array(F.lit(name))).otherwise(empty) for name, cond in conditions.items()])
+
+
 def reasons_column(rules: Mapping[str, Column] | None = None) -> Column:
     """array<string> of the names of the failed rules, in rule order; empty if none failed."""
     rules = full_rules() if rules is None else rules
-    return F.filter(
-        F.array(*[F.when(~ok, F.lit(name)) for name, ok in rules.items()]),
-        lambda r: r.isNotNull(),
-    )
+    return names_where({name: ~ok for name, ok in rules.items()})
 
 
 def tag_reasons(raw: DataFrame, rules: Mapping[str, Column] | None = None) -> DataFrame:

@@ -141,6 +141,15 @@ def ingest_batch(spark: SparkSession, tables_dir: str, batch_id: int | None = No
     return I.counts_frame(spark, [counts] if counts else [])
 
 
+def report_after_next_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the lowest unrecorded batch into a store seeded from the input tables; the sales report."""
+    store = seeded_store(spark, tables_dir)
+    feed = read_feed(spark, tables_dir)
+    b = I.first_unrecorded(feed, store.recorded_batches())
+    I.load_batch(store, feed.filter(F.col("batch_id") == b), b)
+    return I.current_report(store)
+
+
 def ingest_all_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every unrecorded batch in order, then write and return the final report."""
     store = seeded_store(spark, tables_dir)
