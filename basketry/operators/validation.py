@@ -42,7 +42,7 @@ def full_rules() -> dict[str, Column]:
 
 
 def legacy_rules() -> dict[str, Column]:
-    """The seven checks of the original job: Description only not NULL, any fraction
+    """The seven checks of legacy loads: Description only not NULL, any fraction
     of Quantity accepted, Country not checked."""
     return {
         "invoice_no": fixed_width_int("InvoiceNo", 6),
