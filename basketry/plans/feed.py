@@ -133,3 +133,23 @@ def sample_rejects_for_review(spark: SparkSession, tables_dir: str, fraction: fl
     rej = V.rejected(V.tag_reasons(_feed(spark, tables_dir)))
     strata = rej.select(F.explode("reasons").alias("reason"), *S.LINE_COLUMNS, "batch_id")
     return stratified_sample(strata, "reason", fraction, seed).select("reason", *S.LINE_COLUMNS, "batch_id")
+
+
+def row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts of the feed split and of every stored input table, for the load report."""
+    from basketry.sources.tables import read_table
+
+    tagged = V.tag_reasons(_feed(spark, tables_dir))
+    split = tagged.agg(
+        F.count("*").alias("feed_raw"),
+        F.count_if(F.size("reasons") == 0).alias("feed_accepted"),
+        F.count_if(F.size("reasons") > 0).alias("feed_rejected"),
+    )
+    parts = [split.select(F.expr("stack(3, 'feed_raw', feed_raw, 'feed_accepted', feed_accepted, 'feed_rejected', feed_rejected)").alias("name", "row_count"))]
+    parts.append(feed_clean_rows(spark, tables_dir).agg(F.count("*").alias("row_count")).select(F.lit("feed_clean").alias("name"), "row_count"))
+    for t in ["invoice_history", "quantity_state", "stock_state", "loaded_batches"]:
+        parts.append(read_table(spark, tables_dir, t).agg(F.count("*").alias("row_count")).select(F.lit(t).alias("name"), "row_count"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("name", F.col("row_count").cast("bigint").alias("row_count"))

@@ -222,3 +222,14 @@ WITH c AS (SELECT Country, count(*) AS n FROM invoice_feed WHERE Country IS NOT
 SELECT lower(trim(Country, ' ')) AS norm, list_sort(list(Country)) AS variants, CAST(sum(n) AS BIGINT) AS rows
 FROM c GROUP BY 1
 """
+
+ROW_COUNTS_SQL = TAGGED_FEED_CTE + r"""
+SELECT 'feed_raw' AS name, count(*) AS row_count FROM tagged
+UNION ALL SELECT 'feed_accepted', count(*) FROM tagged WHERE len(reasons) = 0
+UNION ALL SELECT 'feed_rejected', count(*) FROM tagged WHERE len(reasons) > 0
+UNION ALL SELECT 'feed_clean', count(*) FROM clean
+UNION ALL SELECT 'invoice_history', count(*) FROM invoice_history
+UNION ALL SELECT 'quantity_state', count(*) FROM quantity_state
+UNION ALL SELECT 'stock_state', count(*) FROM stock_state
+UNION ALL SELECT 'loaded_batches', count(*) FROM loaded_batches
+"""

@@ -27,6 +27,7 @@ CASES = [
     (feed.stock_price_stats, feed_sql.STOCK_PRICE_STATS_SQL),
     (feed.stock_delta, feed_sql.STOCK_DELTA_SQL),
     (feed.quantity_delta, feed_sql.QUANTITY_DELTA_SQL),
+    (feed.row_counts, feed_sql.ROW_COUNTS_SQL),
 ]
 
 
