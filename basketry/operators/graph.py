@@ -1,4 +1,4 @@
-"""Connected components over a bipartite graph of codes and shared descriptions."""
+"""Connected components, and groups of product codes that share a description."""
 
 from __future__ import annotations
 
@@ -6,32 +6,58 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.text import normalize_description
+from basketry.sources.store import checkpoint_root
 
 
-def code_components(log: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Group StockCodes linked through a shared normalised description.
+def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
+    """(node, component) of every node linked to another one; a component is named by its smallest node.
 
-    Min-label propagation on the code-description graph: each round a
-    description takes the smallest label of its codes and each code the
-    smallest label of its descriptions (both partial aggregates, so a
-    description shared by very many codes is combined map-side). The labels
-    are checkpointed every round to keep the plan short; the loop stops when
-    no label changes, which the driver learns from one count per round.
+    Alternates two steps until the links no longer change. First every larger
+    neighbour of a node is linked to the node's smallest neighbour, then all
+    smaller neighbours are. Each is one partially aggregated minimum and one
+    join over the links, whose number never grows beyond a small multiple.
+    The rounds needed grow with the logarithm of the longest chain. Links are
+    checkpointed every round.
     """
-    edges = log.select("StockCode", normalize_description("Description").alias("norm")).distinct()
-    edges = edges.checkpoint(eager=True)
-    labels = log.select("StockCode").distinct().withColumn("label", F.col("StockCode"))
-    for _ in range(max_rounds):
-        by_norm = edges.join(labels, "StockCode").groupBy("norm").agg(F.min("label").alias("nl"))
-        by_code = edges.join(by_norm, "norm").groupBy("StockCode").agg(F.min("nl").alias("cl"))
-        new = (
-            labels.join(by_code, "StockCode", "left")
-            .select("StockCode", F.least("label", F.coalesce("cl", "label")).alias("label"))
-            .checkpoint(eager=True)
-        )
-        changed = new.join(labels.withColumnRenamed("label", "old"), "StockCode").filter(F.col("label") != F.col("old")).count()
-        labels = new
-        if changed == 0:
+    checkpoint_root(links.sparkSession)
+    edges = (
+        links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
+        .filter(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col("high") != F.col("low")))
+        .distinct()
+        .checkpoint()
+    )
+    state = None
+    while True:
+        both = edges.union(edges.select("low", "high"))
+        least = both.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("m"))
+        edges_up = edges.join(least, "low").select("high", F.least("low", "m").alias("low")).distinct().checkpoint()
+        least = edges_up.groupBy("high").agg(F.min("low").alias("m"))
+        joined = edges_up.join(least, "high")
+        pairs = F.array(F.struct(F.col("high"), F.col("m").alias("low")), F.struct(F.col("low").alias("high"), F.col("m").alias("low")))
+        edges = joined.select(F.explode(pairs).alias("e")).select("e.*").filter("high <> low").distinct().checkpoint()
+        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low"))).first()
+        if now == state:
             break
-    sizes = labels.groupBy("label").agg(F.count("*").alias("component_size"))
-    return labels.join(sizes, "label").select("StockCode", F.col("label").alias("component"), "component_size")
+        state = now
+    roots = edges.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
+    return edges.select(F.col("high").alias("node"), F.col("low").alias("component")).union(roots)
+
+
+def code_components(log: DataFrame) -> DataFrame:
+    """Group StockCodes linked, directly or through others, by a shared normalised description.
+
+    Each description links its codes to the smallest of them, so a description
+    of very many codes gives one link per code. A code linked to nothing is a
+    component of its own.
+    """
+    named = log.select("StockCode", normalize_description("Description").alias("norm")).distinct()
+    smallest = named.filter("norm is not null").groupBy("norm").agg(F.min("StockCode").alias("first"))
+    found = connected_components(named.join(smallest, "norm"), "StockCode", "first")
+    labels = (
+        log.select("StockCode")
+        .distinct()
+        .join(found.withColumnRenamed("node", "StockCode"), "StockCode", "left")
+        .withColumn("component", F.coalesce("component", "StockCode"))
+    )
+    sizes = labels.groupBy("component").agg(F.count("*").alias("component_size"))
+    return labels.join(sizes, "component", "left").select("StockCode", "component", "component_size")
