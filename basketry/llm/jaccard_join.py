@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.llm.tables import NO_ID, stored
+from basketry.llm.tables import NO_ID, restored, set_aside, stored
 from basketry.operators.graph import connected_components
 
 SIMILARITY = 0.8
@@ -299,6 +299,6 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
 def deduplicate(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Keep one document of each near-duplicate class, with the columns of `docs`."""
     keepers = near_duplicates(docs, similarity).filter("keeps_class").select(F.coalesce("doc_id", F.lit(NO_ID)).alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    keyed = docs.withColumns({"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)), "_hash": F.xxhash64("text")})
+    keyed = set_aside(docs, "doc_id", "text").withColumns({"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)), "_hash": F.xxhash64("text")})
     first = Window.partitionBy("_id", "_hash").orderBy(F.lit(1))
-    return keyed.join(keepers, ["_id", "_hash"]).withColumn("_n", F.row_number().over(first)).filter("_n = 1").select(*docs.columns)
+    return keyed.join(keepers, ["_id", "_hash"]).withColumn("_n", F.row_number().over(first)).filter("_n = 1").select(*restored(docs.columns, "doc_id", "text"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.tables import NO_ID, stored
+from basketry.llm.tables import NO_ID, restored, set_aside, stored
 
 MIN_SITES = 10
 #: Shorter lines recur by chance.
@@ -32,7 +32,7 @@ def _key(line: Column) -> Column:
 
 
 def _site_lines(docs: DataFrame, text: str, site: str) -> DataFrame:
-    long_enough = r"\S" + r"+\s+\S" * (MIN_WORDS - 1)
+    long_enough = r"^\s*+" + r"\S++\s++" * (MIN_WORDS - 1) + r"\S"
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(long_enough))
     keys = F.array_distinct(F.transform(lines, _key))
     return docs.select("_id", "_hash", F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"), F.explode(keys).alias("line"))
@@ -50,13 +50,15 @@ def boilerplate(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     return sure.unionByName(exact.filter(F.col("count") >= min_sites).select("line"))
 
 
-def remove_boilerplate(docs: DataFrame, text: str = "text", site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
-    """The documents with boilerplate lines cut from the text, plus `lines_cut`.
+def remove_boilerplate(docs: DataFrame, text: str = "text", site: str = "source", min_sites: int = MIN_SITES, count_into: str | None = "lines_cut") -> DataFrame:
+    """The documents with boilerplate lines cut from the text, plus their number unless `count_into` is None.
 
-    All rows and columns stay. Null and empty texts are returned as they are,
-    and a null site counts as one site.
+    All rows and columns stay; only an own column named as `count_into` is
+    replaced. Null and empty texts are returned as they are, and a null site
+    counts as one site.
     """
-    keyed = docs.withColumns({"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)), "_hash": F.xxhash64(text)})
+    used = ["doc_id", text, site]
+    keyed = set_aside(docs, *used).withColumns({"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)), "_hash": F.xxhash64(text)})
     lines = stored(_site_lines(keyed, text, site))
     cut = (
         lines.join(boilerplate(lines, min_sites), "line")
@@ -68,7 +70,9 @@ def remove_boilerplate(docs: DataFrame, text: str = "text", site: str = "source"
     trimmed = joined.withColumn("_rest", F.when(F.col("_cut").isNotNull(), F.array_join(lines_kept, "\n")))
     cuts = F.coalesce(F.length("_rest") >= (1 - MOST_CUT) * F.length(text), F.lit(False))
     breaks = lambda t: F.length(t) - F.length(F.replace(t, F.lit("\n"), F.lit("")))
-    return trimmed.select(
-        *[F.when(cuts, F.col("_rest")).otherwise(F.col(text)).alias(text) if c == text else F.col(f"`{c}`") for c in docs.columns],
-        F.when(cuts, breaks(F.col(text)) - breaks(F.col("_rest"))).otherwise(0).alias("lines_cut"),
-    )
+    return trimmed.withColumns(
+        {
+            text: F.when(cuts, F.col("_rest")).otherwise(F.col(text)),
+            "_cuts": F.when(cuts, breaks(F.col(text)) - breaks(F.col("_rest"))).otherwise(0),
+        }
+    ).select(*restored([c for c in docs.columns if c != count_into], *used), *([F.col("_cuts").alias(count_into)] if count_into else []))

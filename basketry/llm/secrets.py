@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.tables import stored
+from basketry.llm.tables import restored, set_aside, stored
 
 
 @dataclass(frozen=True)
@@ -131,12 +131,12 @@ def scan(docs: DataFrame, text: str = "text", owner: str = "source", keep: tuple
 def redact(docs: DataFrame, text: str = "text", owner: str = "source") -> DataFrame:
     """Replace live-looking values by a placeholder; shared examples and clean documents stay as they are.
 
-    Only documents with candidates take part in the joins; they are matched by
-    a digest of their text, which equal texts share.
+    All rows and columns stay. Only documents with candidates take part in the
+    joins; they are matched by a digest of their text, which equal texts share.
     """
     key = F.sha2(F.col(text), 256)
-    names = docs.columns
-    marked = docs.withColumn("_spans", candidates(F.col(text)))
+    names = restored(docs.columns, text, owner)
+    marked = set_aside(docs, text, owner).withColumn("_spans", candidates(F.col(text)))
     found = stored(marked.filter(F.size("_spans") > 0).select(F.col(owner).alias("_owner"), "_spans", key.alias("_key")))
     live = ownership(found, "_owner", "_spans").filter("live")
     values = (

@@ -14,7 +14,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.tables import running_totals, stored
+from basketry.llm.tables import restored, running_totals, set_aside, stored
 
 
 def _pick(number, bounds: list[int]):
@@ -32,9 +32,12 @@ def balanced_shards(rows: DataFrame, link: str, order: list[str], shards: int =
     swap places. A null link has no neighbours. A group larger than half a
     shard is first cut into parts of about that size, since it could never
     stay together; groups that find no room are split over the free places.
-    Counts per shard are all that reaches the driver.
+    Counts per shard are all that reaches the driver. Other columns stay; own
+    columns named shard or slot are replaced.
     """
-    rows = stored(rows.withColumn("_seat", F.xxhash64(*order)))
+    used = list(dict.fromkeys([link, *order]))
+    names = restored([c for c in rows.columns if c not in ("shard", "slot")], *used)
+    rows = stored(set_aside(rows, *used).withColumn("_seat", F.xxhash64(*order)))
     total = rows.count()
     quota = [total // shards + (s < total % shards) for s in range(shards)]
     half = max(1, total // (2 * shards))
@@ -76,7 +79,7 @@ def balanced_shards(rows: DataFrame, link: str, order: list[str], shards: int =
     for more in homes[1:]:
         placed = placed.unionByName(more)
     if placed is None:
-        return running_totals(rows.withColumn("shard", F.lit(0)), ["shard"], order, "slot").drop("_seat")
+        return running_totals(rows.withColumn("shard", F.lit(0)), ["shard"], order, "slot").select(*names, "shard", "slot")
     seated = stored(linked.join(placed, ["_link", "_part"], "left").drop("_link", "_part"))
     taken = {r["_home"]: r["count"] for r in seated.filter("_home is not null").groupBy("_home").count().collect()}
     free = list(accumulate(q - taken.get(s, 0) for s, q in enumerate(quota)))
@@ -84,4 +87,4 @@ def balanced_shards(rows: DataFrame, link: str, order: list[str], shards: int =
     both = seated.filter("_home is not null").withColumnRenamed("_home", "shard").unionByName(
         loose.withColumn("shard", _pick(F.col("_place"), free)).drop("_home", "_all", "_place")
     )
-    return running_totals(both.drop("_seat"), ["shard"], order, "slot")
+    return running_totals(both.drop("_seat"), ["shard"], order, "slot").select(*names, "shard", "slot")

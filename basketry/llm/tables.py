@@ -40,6 +40,17 @@ def text_or_empty(text: Column | str = "text") -> Column:
     return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
 
 
+def set_aside(docs: DataFrame, *used: str) -> DataFrame:
+    """The used columns, and all others in one struct, where their names cannot clash with working columns."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in used]
+    return docs.select(*used, (F.struct(*others) if others else F.lit(None)).alias("_others"))
+
+
+def restored(names: list[str], *used: str) -> list[Column]:
+    """The columns that `set_aside` has put away, in their first order."""
+    return [F.col(f"`{c}`") if c in used else F.col(f"_others.`{c}`").alias(c) for c in names]
+
+
 def running_totals(
     df: DataFrame, keys: list[str], order: list[str], into: str, weight: Column | None = None, salts: int = 64
 ) -> DataFrame:
