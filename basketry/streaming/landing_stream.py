@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +15,9 @@ LANDED = "file_name string, line_no bigint, status string, " + ", ".join(f"{c} s
 
 def file_lines(files: DataFrame, folder: str) -> DataFrame:
     """(file_name relative to the folder, line_no from 1, line) of whole-file text rows."""
-    prefix = folder.rstrip("/") + "/"
-    name = F.regexp_replace(F.regexp_replace(F.col("_path"), "^file:", ""), "^" + prefix.replace("file:", ""), "")
-    body = F.regexp_replace(F.col("value"), "\n$", "")
+    root = re.sub(r"^\w+:/+", "/", folder).rstrip("/") + "/"
+    name = F.element_at(F.split("_path", rf"\Q{root}\E", 2), -1)
+    body = F.regexp_replace(F.col("value"), r"\n\z", "")
     return files.select(name.alias("file_name"), F.posexplode(F.split(body, "\n", -1)).alias("_pos", "line")).select(
         "file_name", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line"
     )
