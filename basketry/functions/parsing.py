@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from basketry.schemas import PRICE_TYPE
 
+# The patterns end in \z because $ also matches before a final line break.
 # An optional sign and digits, optionally followed by a point and digits.
-INT_TEXT = r"^([+-]?[0-9]+)([.][0-9]*)?$"
+INT_TEXT = r"^([+-]?[0-9]+)([.][0-9]*)?\z"
 # A decimal number, exponent allowed (no NaN, no infinity, no thousands separators).
-NUMBER_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 # dd-MM-yyyy HH:mm, all parts zero-padded.
-DATE_TEXT = r"^([0-9]{2})-([0-9]{2})-([0-9]{4}) ([0-9]{2}):([0-9]{2})$"
+DATE_TEXT = r"^([0-9]{2})-([0-9]{2})-([0-9]{4}) ([0-9]{2}):([0-9]{2})\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -37,7 +38,7 @@ def lenient_int(c: Column | str) -> Column:
 def int_fraction_is_zero(c: Column | str) -> Column:
     """True when the fraction dropped by `lenient_int` is empty or all zeros."""
     t = F.trim(_col(c))
-    return F.regexp_extract(t, INT_TEXT, 2).rlike(r"^([.]0*)?$")
+    return F.regexp_extract(t, INT_TEXT, 2).rlike(r"^([.]0*)?\z")
 
 
 def canonical_id(c: Column | str) -> Column:
@@ -85,3 +86,9 @@ def parse_invoice_date(c: Column | str) -> Column:
         t.rlike(DATE_TEXT),
         F.try_make_timestamp_ntz(part(3), part(2), part(1), part(4), part(5), F.lit(0)),
     )
+
+
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Seconds from one zone-less time to another, whatever the session's time zone."""
+    clock = lambda c: F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
+    return F.datediff(end, start).cast("bigint") * 86_400 + clock(end) - clock(start)

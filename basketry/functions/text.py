@@ -28,7 +28,7 @@ def fold_case_trim(c: Column | str) -> Column:
 def normalize_description(c: Column | str) -> Column:
     """Trim white space, collapse inner white-space runs to one space, upper-case."""
     collapsed = F.regexp_replace(_col(c), r"(?U)\s+", " ")
-    return F.upper(F.regexp_replace(collapsed, r"^ | $", ""))
+    return F.upper(F.regexp_replace(collapsed, r"^ | \z", ""))
 
 
 def keep_longer(old: Column | str, new: Column | str) -> Column:

@@ -64,7 +64,7 @@ def heavy_hitters(df: DataFrame, col: str, phi: float, eps: float, out: str) ->
     summaries = df.select(F.col(col).cast("string").alias("item")).mapInPandas(
         _misra_gries(k), "item string, est long, part_rows long"
     )
-    merged = summaries.groupBy("item").agg(F.sum("est").alias("est"), F.sum("part_rows").alias("rows"))
+    merged = summaries.groupBy("item").agg(F.sum("est").alias("est"), F.sum("part_rows").alias("rows")).persist()
     total = merged.agg(F.sum("rows").alias("n")).first().n or 0
     return merged.filter(F.col("item").isNotNull() & (F.col("est") >= (phi - eps) * total)).select(
         F.col("item").alias(col), F.col("est").cast("bigint").alias(out)
@@ -72,5 +72,13 @@ def heavy_hitters(df: DataFrame, col: str, phi: float, eps: float, out: str) ->
 
 
 def stratified_sample(df: DataFrame, stratum: str, fraction: float, seed: int) -> DataFrame:
-    """Bernoulli sample of each stratum with the same fraction; the same seed gives the same sample."""
-    return df.filter(F.rand(seed) < F.lit(fraction))
+    """Bernoulli sample of each stratum with the same fraction.
+
+    A row is drawn by a hash of the seed, its values and the number of its
+    repeat, so the same seed gives the same sample however the rows are
+    partitioned.
+    """
+    repeats = df.groupBy(*df.columns).agg(F.count("*").alias("_repeats"))
+    draw = lambda i: F.pmod(F.xxhash64(F.lit(seed), *df.columns, i), F.lit(1 << 40)) < int(fraction * (1 << 40))
+    drawn = F.explode(F.filter(F.sequence(F.lit(1).cast("bigint"), F.col("_repeats")), draw))
+    return repeats.select(*df.columns, drawn.alias("_repeat")).drop("_repeat")

@@ -60,7 +60,7 @@ def frequent_itemsets(log: DataFrame, min_support: float = 0.01) -> DataFrame:
 
 def association_rules(log: DataFrame, min_support: float = 0.01, min_confidence: float = 0.2) -> DataFrame:
     """Rules antecedent -> consequent from the frequent sets, with support, confidence and lift."""
-    sets = frequent_itemsets(log, min_support).select("items", "baskets", "support")
+    sets = frequent_itemsets(log, min_support).select("items", "baskets", "support").persist()
     big = sets.filter(F.size("items") >= 2)
     rules = big.select(
         "items", "baskets", "support", F.explode("items").alias("consequent")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.arithmetic import line_value
+from basketry.functions.parsing import seconds_between
 from basketry.operators.ranking import count_smaller, successor_pairs
 
 INVOICE_KEYS = ["InvoiceNo", "CustomerID", "InvoiceDate"]
@@ -119,7 +120,7 @@ def rfm_scores(log: DataFrame) -> DataFrame:
     The "customers with a smaller value" counts come from a distributed sort
     (`count_smaller`), not from a window over all customers in one task.
     """
-    rfm = customer_rfm(log)
+    rfm = customer_rfm(log).persist()
     scored = count_smaller(rfm, "frequency", "_f_less")
     scored = count_smaller(scored, "monetary", "_m_less")
     scored = count_smaller(scored, "recency_days", "_r_more", descending=True)
@@ -203,7 +204,7 @@ def repeat_purchase_gaps(log: DataFrame) -> DataFrame:
     pairs = successor_pairs(times, ["CustomerID"], "InvoiceDate")
     gaps = pairs.select(
         "CustomerID",
-        ((F.unix_timestamp(F.col("_next").cast("timestamp")) - F.unix_timestamp(F.col("InvoiceDate").cast("timestamp"))) / 60 / 1440.0).alias("gap"),
+        (seconds_between("InvoiceDate", "_next") / 60 / 1440.0).alias("gap"),
     )
     return gaps.groupBy("CustomerID").agg(
         (F.count("*") + 1).alias("purchases"),

@@ -131,32 +131,21 @@ def key_violations(df: DataFrame, keys: list[str], table_name: str) -> DataFrame
     )
 
 
-# Inputs of at most this many rows (a size the caller has counted) are numbered
-# with one sorted window instead of the distributed path below.
-SMALL_ROW_ID_INPUT = 200_000
-
-
 def with_row_ids(
     df: DataFrame,
     start: Column | int,
     order_by: list,
     partitions: int | None = None,
-    rows: int | None = None,
 ) -> DataFrame:
     """Number rows 1..n in the given total order and add `start`, as a global row_number would.
 
-    When the caller passes a counted `rows` no larger than SMALL_ROW_ID_INPUT,
-    a single sorted window numbers them. Otherwise it is distributed:
-    range-partition on the order, sort within partitions and take
-    each row's position from `monotonically_increasing_id`; the reliable
+    Rows are range-partitioned on the order and sorted within partitions; each
+    row's position comes from `monotonically_increasing_id`; the reliable
     checkpoint fixes partition contents so positions survive executor loss.
     Partition sizes (one row per partition) are summed into offsets and
     broadcast back, so no single task sees all rows.
     """
     start_col = start if isinstance(start, Column) else F.lit(start)
-    if rows is not None and rows <= SMALL_ROW_ID_INPUT:
-        w = Window.orderBy(*order_by)
-        return df.withColumn("id", (start_col + F.row_number().over(w)).cast("bigint"))
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = (

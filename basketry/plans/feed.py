@@ -102,20 +102,27 @@ def stock_price_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.stock_price_pairs(feed_clean_rows(spark, tables_dir))
 
 
+def _typed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean lines with their repeats, which maxima and distinct prices ignore."""
+    return V.clean_rows(read_feed(spark, tables_dir), dedupe_lines=False)
+
+
 def stock_description(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.stock_description(feed_clean_rows(spark, tables_dir))
+    return R.stock_description(_typed_lines(spark, tables_dir))
 
 
 def stock_price_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.stock_price_stats(feed_clean_rows(spark, tables_dir))
+    return R.stock_price_stats(_typed_lines(spark, tables_dir))
 
 
 def stock_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.stock_delta(feed_clean_rows(spark, tables_dir))
+    return R.stock_delta(_typed_lines(spark, tables_dir))
 
 
 def quantity_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.quantity_delta(feed_clean_rows(spark, tables_dir))
+    # One shuffle serves both the removal of repeats and the sums.
+    dealt = _typed_lines(spark, tables_dir).repartition("batch_id", "CustomerID", "StockCode")
+    return R.quantity_delta(V.dedupe(dealt))
 
 
 def approx_distinct_customers_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -125,7 +125,7 @@ def append_audit_batch(store: Store, tagged: DataFrame, batch_id: int, rows: int
     """Write the batch's rejected lines, raw text and reasons, with ids above the audit log's."""
     audit = V.rejected(tagged).select(*S.LINE_COLUMNS, "reasons", "batch_id")
     start = store.max_audit_id()
-    with_ids = M.with_row_ids(audit, start, AUDIT_ID_ORDER, rows=rows)
+    with_ids = M.with_row_ids(audit, start, AUDIT_ID_ORDER)
     store.write_log_batch("retail_audit", with_ids.select(*S.AUDIT_LOG.fieldNames()), batch_id)
     store.advance_id("retail_audit", start, with_ids.count() if rows is None else rows)
 
@@ -133,7 +133,7 @@ def append_audit_batch(store: Store, tagged: DataFrame, batch_id: int, rows: int
 def append_clean_batch(store: Store, clean: DataFrame, batch_id: int, rows: int | None = None) -> None:
     """Write the batch's clean lines with ids continuing above every recorded id."""
     start = store.max_clean_id()
-    with_ids = M.with_row_ids(clean, start, M.CLEAN_ID_ORDER, rows=rows)
+    with_ids = M.with_row_ids(clean, start, M.CLEAN_ID_ORDER)
     store.write_log_batch("retail_atomic", with_ids.select(*S.CLEAN_LOG.fieldNames()), batch_id)
     store.advance_id("retail_atomic", start, with_ids.count() if rows is None else rows)
 

@@ -135,10 +135,10 @@ def export_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_batch(spark: SparkSession, tables_dir: str, batch_id: int | None = None) -> DataFrame:
     """Load one batch into a store seeded from the input tables; its counts (no row if recorded)."""
     feed = read_feed(spark, tables_dir)
-    b = default_batch(spark, tables_dir) if batch_id is None else batch_id
+    wanted = I.pending_batches(feed, _recorded(spark, tables_dir))[:1] if batch_id is None else [batch_id]
     store = seeded_store(spark, tables_dir)
-    counts = I.load_batch(store, feed.filter(F.col("batch_id") == b), b)
-    return I.counts_frame(spark, [counts] if counts else [])
+    counts = [I.load_batch(store, feed.filter(F.col("batch_id") == b), b) for b in wanted]
+    return I.counts_frame(spark, [c for c in counts if c])
 
 
 def report_after_next_batch(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ _QUOTED = r'"(?:[^"]|"")*+"'
 _UNQUOTED = r'[^,"][^,]*+'
 _FIELD = f"(?:{_QUOTED}|{_UNQUOTED}|)"
 # A whole well-formed line: fields separated by commas.
-LINE_SHAPE = f"^{_FIELD}(?:,{_FIELD})*+$"
+LINE_SHAPE = f"^{_FIELD}(?:,{_FIELD})*+\\z"
 # One field and the comma in front of it (the line is parsed with a comma prepended).
 FIELD_AFTER_COMMA = f",({_QUOTED}|{_UNQUOTED}|)"
 
@@ -47,7 +47,7 @@ def split_fields(line: Column) -> Column:
 
 
 def _strip_line(line_no: Column, line: Column) -> Column:
-    no_cr = F.regexp_replace(line, "\r$", "")
+    no_cr = F.regexp_replace(line, r"\r\z", "")
     return F.when(line_no == 1, F.regexp_replace(no_cr, "^﻿", "")).otherwise(no_cr)
 
 
@@ -101,7 +101,7 @@ def parse_landing_lines(lines: DataFrame, columns: list[str] = LINE_COLUMNS, che
     )
 
 
-INT_ONLY = r"^[+-]?[0-9]+$"
+INT_ONLY = r"^[+-]?[0-9]+\z"
 
 
 def infer_text_types(parsed_ok: DataFrame, columns: list[str] = LINE_COLUMNS) -> DataFrame:

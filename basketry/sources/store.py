@@ -43,9 +43,6 @@ class _FileSystem:
     def exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._Path(path)))
 
-    def delete(self, path: str) -> None:
-        self._fs.delete(self._Path(path), True)
-
     def list_dirs(self, path: str) -> list[str]:
         p = self._Path(path)
         if not self._fs.exists(p):
@@ -85,9 +82,11 @@ def default_root(spark: SparkSession, name: str | None = None) -> str:
 class Store:
     """The five stored tables of the load, kept as Parquet under one root."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, earlier_log: DataFrame | None = None):
+        """`earlier_log` holds clean lines of earlier loads that are kept elsewhere."""
         self.spark = spark
         self.root = root.rstrip("/")
+        self.earlier_log = earlier_log
         self.fs = _FileSystem(spark, self.root)
         # Highest ids of the recorded batches; read from the logs once, then advanced
         # when a batch is recorded. Ids of an unrecorded batch stay pending, so a
@@ -117,14 +116,8 @@ class Store:
         empty = self.spark.createDataFrame([], schema)
         if table in ("retail_agg", "stock_info"):
             empty.write.mode("overwrite").parquet(self._snapshot(table, SEED_VERSION))
-            self._drop_other_versions(table, keep=SEED_VERSION)
         else:
-            empty.write.mode("overwrite").partitionBy("batch_id").parquet(self.path(table))
-
-    def _drop_other_versions(self, table: str, keep: str) -> None:
-        for d in self.fs.list_dirs(self.path(table)):
-            if d.startswith("v=") and d != f"v={keep}":
-                self.fs.delete(f"{self.path(table)}/{d}")
+            empty.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("batch_id").parquet(self.path(table))
 
     def seed(
         self,
@@ -133,11 +126,13 @@ class Store:
         stock_state: DataFrame,
         loaded_batches: DataFrame,
     ) -> None:
-        """Start the store from existing tables: the clean log, both states and the record."""
-        history.select(*S.CLEAN_LOG.fieldNames()).write.mode("overwrite").partitionBy("batch_id").parquet(
-            self.path("retail_atomic")
-        )
-        self.spark.createDataFrame([], S.AUDIT_LOG).write.mode("overwrite").partitionBy("batch_id").parquet(
+        """Start the store from existing tables: the clean log, both states and the record.
+
+        The log stays where it lies; the store adds its own batches to it.
+        """
+        self.earlier_log = history
+        self._write_empty("retail_atomic", S.CLEAN_LOG)
+        self.spark.createDataFrame([], S.AUDIT_LOG).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("batch_id").parquet(
             self.path("retail_audit")
         )
         quantity_state.select(*S.QUANTITY_STATE.fieldNames()).write.mode("overwrite").parquet(
@@ -146,7 +141,7 @@ class Store:
         stock_state.select(*S.STOCK_STATE.fieldNames()).write.mode("overwrite").parquet(
             self._snapshot("stock_info", SEED_VERSION)
         )
-        loaded_batches.select("batch_id", "loaded_at").write.mode("overwrite").partitionBy("batch_id").parquet(
+        loaded_batches.select("batch_id", "loaded_at").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("batch_id").parquet(
             self.path("loaded_batches")
         )
 
@@ -154,6 +149,7 @@ class Store:
         """Empty every table, the catalog and the batch record included; schemas stay."""
         for table, (schema, _) in S.STORED_TABLES.items():
             self._write_empty(table, schema)
+        self.earlier_log = None
         self._max_ids.clear()
         self._pending_ids.clear()
 
@@ -168,6 +164,8 @@ class Store:
 
     def _read_log(self, table: str, schema, recorded_only: bool) -> DataFrame:
         df = self.spark.read.schema(schema).parquet(self.path(table))
+        if table == "retail_atomic" and self.earlier_log is not None:
+            df = df.unionByName(self.earlier_log.select(*df.columns))
         if recorded_only:
             df = df.join(self.read_record().select("batch_id"), "batch_id", "left_semi")
         return df.select(*schema.fieldNames())

@@ -41,23 +41,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that lands in fewer partitions than the cluster has cores.
+def read_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw invoice feed: eight text columns, batch_id and received_at.
 
-    Parquet splits by row group, so a small file with one or two row groups
-    would run all per-line parsing in one or two tasks. On a large input the
-    scan already has many more splits than cores and this is a no-op (no
-    shuffle is added).
+    A feed stored in a few large row groups is scanned by as few tasks. Set
+    `spark.basketry.feedPartitions` to deal its lines out after the scan; by
+    default nothing is moved.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
-def read_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw invoice feed: eight text columns, batch_id and received_at."""
-    return spread(read_table(spark, folder, "invoice_feed"))
+    feed = read_table(spark, folder, "invoice_feed")
+    parts = spark.conf.get("spark.basketry.feedPartitions", None)
+    return feed.repartition(int(parts)) if parts else feed
 
 
 def read_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Laws of the batch load: replay, resume after a stop, and agreement with a one-pass fold."""
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from basketry import schemas as S
@@ -85,9 +86,8 @@ def test_row_ids_continue_and_match_global_order(spark, tiny):
 
 def test_distributed_row_ids_equal_window_row_ids(spark, tiny):
     clean = V.clean_rows(read_feed(spark, tiny))
-    n = clean.count()
     a = M.with_row_ids(clean, 100, M.CLEAN_ID_ORDER, partitions=5)
-    b = M.with_row_ids(clean, 100, M.CLEAN_ID_ORDER, rows=n)
+    b = clean.withColumn("id", F.row_number().over(Window.orderBy(*M.CLEAN_ID_ORDER)).cast("bigint") + 100)
     assert bag(a.collect()) == bag(b.select(*a.columns).collect())
 
 
