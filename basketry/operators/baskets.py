@@ -11,12 +11,33 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.operators.history import INVOICE_KEYS
 
 
+#: Join keys that the pairs of one basket or customer are spread over.
+PAIR_SPLITS = 32
+
+
+def code_pairs(codes: DataFrame, keys: list[str]) -> DataFrame:
+    """Every pair item_a < item_b of codes that share the keys, with each side's other columns under
+    the suffixes _a and _b.
+
+    One side is dealt out by its code and the other is repeated for each
+    part, so a basket or customer with very many codes is spread over many
+    tasks. Aggregate the result right away: the sums are then partly formed
+    before anything is shuffled.
+    """
+    held = lambda side: [F.col(c).alias(f"{c}_{side}") for c in codes.columns if c not in (*keys, "StockCode")]
+    part = F.pmod(F.xxhash64("StockCode"), F.lit(PAIR_SPLITS)).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.lit(PAIR_SPLITS - 1)))
+    a = codes.select(*keys, part.alias("_part"), F.col("StockCode").alias("item_a"), *held("a"))
+    b = codes.select(*keys, every.alias("_part"), F.col("StockCode").alias("item_b"), *held("b"))
+    return a.join(b, [*keys, "_part"]).filter(F.col("item_a") < F.col("item_b"))
+
+
 def basket_items(log: DataFrame) -> DataFrame:
     """One row per basket with its sorted distinct item codes."""
     return log.groupBy(*INVOICE_KEYS).agg(F.array_sort(F.collect_set("StockCode")).alias("items"))
@@ -28,15 +49,37 @@ def product_cooccurrence(log: DataFrame, min_baskets: int = 5) -> DataFrame:
     n = lines.select(*INVOICE_KEYS).distinct().count()
     frequent = lines.groupBy("StockCode").agg(F.count("*").alias("_c")).filter(F.col("_c") >= min_baskets)
     kept = lines.join(frequent.select("StockCode"), "StockCode", "left_semi")
-    a = kept.select(*INVOICE_KEYS, F.col("StockCode").alias("item_a"))
-    b = kept.select(*INVOICE_KEYS, F.col("StockCode").alias("item_b"))
-    pairs = a.join(b, INVOICE_KEYS).filter(F.col("item_a") < F.col("item_b"))
-    counted = pairs.groupBy("item_a", "item_b").agg(F.count("*").alias("baskets"))
+    counted = code_pairs(kept, INVOICE_KEYS).groupBy("item_a", "item_b").agg(F.count("*").alias("baskets"))
     return counted.filter(F.col("baskets") >= min_baskets).select(
         "item_a", "item_b", "baskets", (F.col("baskets") / F.lit(n)).cast("double").alias("support")
     )
 
 
+def product_similarity(log: DataFrame, k: int = 5) -> DataFrame:
+    """The k codes most often bought by the same customers as each code, by cosine similarity.
+
+    A code's vector holds, per customer, the number of baskets with it. Codes
+    that share no customer with another one have no row.
+    """
+    baskets = log.select("CustomerID", "StockCode", "InvoiceNo", "InvoiceDate").distinct()
+    weights = baskets.groupBy("CustomerID", "StockCode").agg(F.count("*").alias("w"))
+    lengths = weights.groupBy("StockCode").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("length"))
+    products = code_pairs(weights, ["CustomerID"]).groupBy("item_a", "item_b").agg(F.sum(F.col("w_a") * F.col("w_b")).alias("product"))
+    alike = (
+        products.join(lengths.toDF("item_a", "length_a"), "item_a")
+        .join(lengths.toDF("item_b", "length_b"), "item_b")
+        .withColumn("similarity", F.col("product") / (F.col("length_a") * F.col("length_b")))
+    )
+    sides = F.array(*[F.struct(F.col(x).alias("StockCode"), F.col(y).alias("similar_code")) for x, y in (("item_a", "item_b"), ("item_b", "item_a"))])
+    best = Window.partitionBy("StockCode").orderBy(F.desc("similarity"), "similar_code")
+    return (
+        alike.select(F.inline(sides), "similarity")
+        .withColumn("rank", F.row_number().over(best))
+        .filter(F.col("rank") <= k)
+        .select("StockCode", "rank", "similar_code", "similarity")
+    )
+
+
 def _fp_model(log: DataFrame, min_support: float, min_confidence: float):
     baskets = basket_items(log).select("items")
     n = baskets.count()

@@ -157,3 +157,22 @@ SELECT CustomerID, list_sort(list(Country)) AS countries, max(Country) FILTER (W
        max(n) / sum(n) AS main_share
 FROM r GROUP BY CustomerID HAVING count(*) >= 2
 """
+
+PRODUCT_SIMILARITY_SQL = """
+WITH weights AS (
+    SELECT CustomerID, StockCode, count(*)::DOUBLE AS w
+    FROM (SELECT DISTINCT CustomerID, StockCode, InvoiceNo, InvoiceDate FROM invoice_history)
+    GROUP BY ALL
+), lengths AS (
+    SELECT StockCode, sqrt(sum(w * w)) AS length FROM weights GROUP BY ALL
+), products AS (
+    SELECT a.StockCode, b.StockCode AS similar_code, sum(a.w * b.w) AS product
+    FROM weights a JOIN weights b ON a.CustomerID = b.CustomerID AND a.StockCode <> b.StockCode
+    GROUP BY ALL
+), alike AS (
+    SELECT p.StockCode, similar_code, product / (x.length * y.length) AS similarity
+    FROM products p JOIN lengths x ON x.StockCode = p.StockCode JOIN lengths y ON y.StockCode = similar_code
+)
+SELECT StockCode, row_number() OVER (PARTITION BY StockCode ORDER BY similarity DESC, similar_code)::INT AS rank, similar_code, similarity
+FROM alike QUALIFY rank <= 5
+"""
