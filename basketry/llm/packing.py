@@ -27,6 +27,8 @@ QUERY_TERMS = 32
 END_OF_DOCUMENT = 2
 #: Distinct words a worker remembers before it starts anew (about 200 MB).
 REMEMBERED = 1_000_000
+#: Marks that the vocabulary always splits from a letter before them; an apostrophe may open a suffix.
+MARKS = r"""!"#$%&()*+,-./:;<=>?@[\]^_`{|}~"""
 
 
 class WordTokenizer:
@@ -35,6 +37,7 @@ class WordTokenizer:
     The vocabulary's pre-tokens never span white space, so a text's ids are
     those of its words in a row. New words made of letters only go through the
     library together, and their ids are told apart by the end-of-word tokens.
+    Marks after a word are tokens of their own, so `word,` is `word` and `,`.
     """
 
     def __init__(self, definition: str):
@@ -53,27 +56,36 @@ class WordTokenizer:
         return re.split("[ \t\n\r\f\v]+", text) if self.odd(text) else text.split()
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4")
+        return np.array(self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _learn(self, words: set[str]) -> None:
         if len(self.known) + len(words) > REMEMBERED:
             self.known.clear()
-        plain = [w for w in words if w.isalpha()]
+        stems = {w: w.rstrip(MARKS) for w in words}
+        plain = list({stem for stem in stems.values() if stem.isalpha() and stem not in self.known})
         for begin in range(0, len(plain), 2000):
             part = plain[begin : begin + 2000]
             ids = self._ids(" ".join(part))
-            ends = np.flatnonzero(self.ends[ids]) + 1
+            ends = (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()
             if len(ends) == len(part):
-                self.known.update(zip(part, (x.tobytes() for x in np.split(ids, ends[:-1]))))
-        for word in words:
+                raw = ids.tobytes()
+                self.known.update(zip(part, (raw[i:j] for i, j in zip([0, *ends], ends))))
+        for word, stem in stems.items():
             if word not in self.known:
-                self.known[word] = self._ids(word).tobytes()
+                self.known[word] = self._marked(word, stem) if stem in self.known and stem.isalpha() else self._ids(word).tobytes()
+
+    def _marked(self, word: str, stem: str) -> bytes:
+        marks = word[len(stem) :]
+        if marks not in self.known:
+            self.known[marks] = self._ids(marks).tobytes()
+        return self.known[stem] + self.known[marks]
 
     def encode_all(self, texts: list[str]) -> list[np.ndarray]:
         split = [self._words(t) for t in texts]
-        new = {w for words in split for w in words if w not in self.known}
+        words = set().union(*split)
+        new = words.difference(self.known)
         if len(self.known) + len(new) > REMEMBERED:
-            new = {w for words in split for w in words}
+            new = words
         self._learn(new)
         known = self.known.__getitem__
         return [np.frombuffer(b"".join(map(known, words)), "<u4") for words in split]
