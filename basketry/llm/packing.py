@@ -1,6 +1,7 @@
 """Packing of tokenised documents into full sequences of related text.
 
-Documents are indexed in shards. Within a shard an inverted index with BM25
+Documents are first dealt to shards by content, so that related ones from the
+whole corpus meet. Within a shard an inverted index with BM25
 weights returns, for the document that opens a sequence, its nearest unused
 neighbours; they fill the rest of the window, best first. The one that does
 not fit is cut there and opens the next sequence. What is left at the end of a
@@ -11,6 +12,7 @@ padding.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,11 +21,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.llm.content_tree import ContentTree, Vectors
+from basketry.llm.tables import stored
+
 WINDOW = 4096
-#: Tokens per index shard, about; bounds a task's memory whatever the size of its input.
+#: Tokens per index shard, about; a task that gets over twice as many indexes them in turns, which bounds its memory.
 SHARD_TOKENS = 1 << 22
-#: Terms of the opening document that are looked up, those with the largest weights.
-QUERY_TERMS = 32
+#: Documents that the content tree learns from: so many for each shard, and so many at least.
+SAMPLED, LEAST_SAMPLED = 16, 2000
 END_OF_DOCUMENT = 2
 #: Distinct words a worker remembers before it starts anew (about 200 MB).
 REMEMBERED = 1_000_000
@@ -112,15 +117,12 @@ class Bm25Index:
 
     def neighbours(self, document: np.ndarray) -> np.ndarray:
         """Documents that share rare terms with the given one, best first."""
-        term, times = np.unique(document, return_counts=True)
-        at = np.searchsorted(self.terms, term)
-        value = times * self.rarity[at]
-        best = at[np.argsort(-value, kind="stable")[:QUERY_TERMS]]
-        best = best[self.rarity[best] > 0]
-        if not len(best):
+        at = np.searchsorted(self.terms, np.unique(document))
+        at = at[self.rarity[at] > 0]
+        if not len(at):
             return np.empty(0, np.int64)
-        rows = np.concatenate([np.arange(self.ends[i], self.ends[i + 1]) for i in best])
-        score = np.bincount(self.owner[rows], self.weight[rows], self.n)
+        held = [slice(i, j) for i, j in zip(self.ends[at].tolist(), self.ends[at + 1].tolist())]
+        score = np.bincount(np.concatenate([self.owner[h] for h in held]), np.concatenate([self.weight[h] for h in held]), self.n)
         hit = np.flatnonzero(score)
         return hit[np.argsort(-score[hit], kind="stable")]
 
@@ -193,7 +195,62 @@ class Packer:
 _TOKENIZERS: dict[int, WordTokenizer] = {}
 
 
-def pack(docs: DataFrame, tokenizer_path: str, text: str = "text", window: int = WINDOW) -> DataFrame:
+def _tokenised(definition: str, batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.Series, list[np.ndarray]]]:
+    """Ids and tokens of some hundred documents at a time, each with an end token."""
+    key = hash(definition)
+    if key not in _TOKENIZERS:
+        _TOKENIZERS[key] = WordTokenizer(definition)
+    for batch in batches:
+        for begin in range(0, len(batch), 500):
+            part = batch.iloc[begin : begin + 500]
+            found = _TOKENIZERS[key].encode_all([t or "" for t in part["text"]])
+            yield part["doc_id"], [np.append(ids, np.uint32(END_OF_DOCUMENT)) for ids in found]
+
+
+def _vectors(vectors: Vectors, doc_ids: pd.Series, documents: list[np.ndarray]) -> np.ndarray:
+    own = [zlib.crc32(ids.tobytes(), zlib.crc32(str(doc).encode())) for doc, ids in zip(doc_ids, documents)]
+    return np.stack([vectors.of(ids[:-1], o) for ids, o in zip(documents, own)])
+
+
+def _learn(docs: DataFrame, definition, shard_tokens: int) -> tuple[Vectors, ContentTree, int] | None:
+    """What deals documents to shards, and the number of shards; None if one shard holds them all."""
+    size = docs.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes")).first()
+    if size["bytes"] + size["rows"] <= shard_tokens:
+        return None
+    wanted = max(LEAST_SAMPLED, SAMPLED * size["bytes"] // (2 * shard_tokens))
+
+    def tokenise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for doc_ids, documents in _tokenised(definition.value, batches):
+            yield pd.DataFrame({"doc_id": doc_ids.array, "ids": [d.tobytes() for d in documents]}).astype({"doc_id": "Int64"})
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            terms = np.concatenate([np.unique(np.frombuffer(ids, "<u4")[:-1]) for ids in batch["ids"]])
+            yield pd.DataFrame(dict(zip(("term", "holders"), np.unique(terms, return_counts=True))))
+
+    share = min(1.0, 1.1 * wanted / size["rows"])
+    drawn = stored((docs.sample(share, 1) if share < 1 else docs).mapInPandas(tokenise, "doc_id long, ids binary"))
+    total = drawn.agg(F.count(F.lit(1)).alias("rows"), F.sum(F.octet_length("ids") / 4).alias("tokens")).first()
+    shards = round((total["tokens"] or 0) * size["rows"] / max(total["rows"], 1) / shard_tokens)
+    if shards < 2:
+        return None
+    terms = drawn.mapInPandas(count, "term long, holders long").groupBy("term").agg(F.sum("holders").alias("holders")).toPandas()
+    holders = np.zeros(int(terms["term"].max() if len(terms) else 0) + 1, np.int64)
+    holders[terms["term"]] = terms["holders"]
+    vectors = Vectors(holders, total["rows"])
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            documents = [np.frombuffer(ids, "<u4") for ids in batch["ids"]]
+            found = _vectors(vectors, batch["doc_id"].astype("Int64"), documents)
+            yield pd.DataFrame({"vector": [v.tobytes() for v in found], "tokens": [len(d) for d in documents]})
+
+    sample = drawn.mapInPandas(place, "vector binary, tokens long").toPandas()
+    known = np.frombuffer(b"".join(sample["vector"]), np.float32).reshape(len(sample), -1)
+    return vectors, ContentTree.learn(known, sample["tokens"].to_numpy(float), shards), shards
+
+
+def pack(docs: DataFrame, tokenizer_path: str, text: str = "text", window: int = WINDOW, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
     """One row per piece: doc_id, start, ids, length, doc_tokens, sequence_id, offset.
 
     Every token of every document, an end token included, lies in exactly one
@@ -201,30 +258,39 @@ def pack(docs: DataFrame, tokenizer_path: str, text: str = "text", window: int =
     rows are packed each. `ids` are little-endian unsigned 32-bit integers.
     The tokenizer's definition is read where the query is planned (below 2 MB).
     """
+    context = docs.sparkSession.sparkContext
     with open(tokenizer_path, encoding="utf-8") as file:
-        shared = docs.sparkSession.sparkContext.broadcast(file.read())
+        definition = context.broadcast(file.read())
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(text).alias("text"))
+    learned = _learn(docs, definition, shard_tokens)
+    shards = learned[2] if learned else 1
+    dealer = context.broadcast(learned)
     names = ["doc_id", "start", "ids", "length", "doc_tokens", "sequence_id", "offset"]
 
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for doc_ids, documents in _tokenised(definition.value, batches):
+            shard = 0
+            if dealer.value:
+                vectors, tree, _ = dealer.value
+                shard = tree.parts(_vectors(vectors, doc_ids.astype("Int64"), documents))
+            out = pd.DataFrame({"doc_id": doc_ids.array, "ids": [d.tobytes() for d in documents]})
+            yield out.assign(shard=shard).astype({"doc_id": "Int64"})
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        key = hash(shared.value)
-        if key not in _TOKENIZERS:
-            _TOKENIZERS[key] = WordTokenizer(shared.value)
-        tokenizer, packer = _TOKENIZERS[key], Packer(TaskContext.get().partitionId() << 40, window)
+        packer = Packer(TaskContext.get().partitionId() << 40, window)
         held, documents, tokens = [], [], 0
 
         def rows() -> pd.DataFrame:
-            out = pd.DataFrame([(d, s, i, n, t, q, o) for d, s, i, n, t, q, o in packer.done], columns=names)
+            out = pd.DataFrame(packer.done, columns=names)
             packer.done = []
             return out.astype({"doc_id": "Int64"})
 
         for batch in batches:
-            for begin in range(0, len(batch), 500):
-                part = batch.iloc[begin : begin + 500]
-                for doc, ids in zip(part["doc_id"], tokenizer.encode_all([t or "" for t in part["text"]])):
-                    held.append(None if pd.isna(doc) else int(doc))
-                    documents.append(np.append(ids, np.uint32(END_OF_DOCUMENT)))
-                    tokens += len(documents[-1])
-                if tokens >= SHARD_TOKENS:
+            for doc, ids in zip(batch["doc_id"], batch["ids"]):
+                held.append(None if pd.isna(doc) else int(doc))
+                documents.append(np.frombuffer(ids, "<u4"))
+                tokens += len(documents[-1])
+                if tokens >= 2 * shard_tokens:
                     packer.shard(held, documents)
                     held, documents, tokens = [], [], 0
                     yield rows()
@@ -234,6 +300,7 @@ def pack(docs: DataFrame, tokenizer_path: str, text: str = "text", window: int =
         if packer.done:
             yield rows()
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(text).alias("text")).mapInPandas(
+    dealt = docs.mapInPandas(deal, "doc_id long, ids binary, shard int").repartitionById(shards, F.col("shard"))
+    return dealt.select("doc_id", "ids").mapInPandas(
         run, "doc_id long, start long, ids binary, length long, doc_tokens long, sequence_id long, offset long"
     )

@@ -168,3 +168,31 @@ def test_related_documents_share_a_sequence():
     for doc, *_, sequence, _ in packer.done:
         topics_of[sequence].add(doc % 8)
     assert len(topics_of) == 8 and all(len(t) == 1 for t in topics_of.values())
+
+
+def test_related_documents_of_the_whole_corpus_share_a_sequence(spark):
+    from basketry.llm.packing import pack
+    from basketry.llm.tables import tokenizer_file
+
+    subjects = ["river water boat fish bridge", "music piano song violin concert", "bread flour oven butter sugar", "engine wheel motor truck brake"]
+    subjects += ["doctor patient hospital nurse fever", "planet star moon orbit telescope", "court judge lawyer trial verdict", "football goal player team coach"]
+    draw = random.Random(5)
+    rows = [(i, " ".join(draw.choices(subjects[i % 8].split(), k=60))) for i in range(1600)]
+    # Files of 25 documents hold three of each subject, too few for a sequence.
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(64)
+    pieces = pack(docs, tokenizer_file("word_bpe_49k.json"), window=1024, shard_tokens=12_500).collect()
+    held = defaultdict(Counter)
+    for p in pieces:
+        held[p["sequence_id"]][p["doc_id"] % 8] += p["length"]
+    assert sum(max(h.values()) for h in held.values()) >= 0.9 * sum(p["length"] for p in pieces)
+
+
+def test_equal_texts_are_dealt_evenly():
+    from basketry.llm.content_tree import ContentTree, Vectors
+
+    vectors = Vectors(np.full(100, 50), 1000)
+    draw = np.random.default_rng(2)
+    found = np.stack([vectors.of(np.arange(9), int(draw.integers(2**32))) for _ in range(4000)])
+    tree = ContentTree.learn(found[:1000], np.ones(1000), 10)
+    sizes = np.bincount(tree.parts(found), minlength=10)
+    assert len(sizes) == 10 and sizes.min() > 200 and sizes.max() < 800
