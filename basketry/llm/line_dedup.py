@@ -1,10 +1,11 @@
 """Removal of boilerplate lines that spread over many sites.
 
-Every line gets a sketch of the distinct sites that carry it; the sketches
-merge by aggregation. Lines whose estimate lies near the threshold are counted
-exactly. Lines at or above it are cut from the documents, except where most of
-a document would go: such a document is a copy, not a page with furniture, and
-is left whole for near-duplicate removal.
+Every line gets sketches of the distinct sites and of the distinct texts that
+carry it; the sketches merge by aggregation. Lines with an estimate near the
+threshold are counted exactly. A line that reaches it in both is cut from every
+document, whatever its share of the text. The lines of a document that many
+sites copy belong to one text only, so the copies are left whole for
+near-duplicate removal.
 """
 
 from __future__ import annotations
@@ -17,8 +18,6 @@ from basketry.llm.tables import NO_ID, restored, set_aside, stored
 MIN_SITES = 10
 #: Shorter lines recur by chance.
 MIN_WORDS = 3
-#: Largest share of a document's characters that may be cut as boilerplate.
-MOST_CUT = 0.5
 #: log2 of the sketches' size, and the band around the threshold that is counted exactly (four standard errors).
 SKETCH_LOG2, BAND = 10, 0.13
 
@@ -39,15 +38,15 @@ def _site_lines(docs: DataFrame, text: str, site: str) -> DataFrame:
 
 
 def boilerplate(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """Keys of the lines found on at least `min_sites` distinct sites."""
-    sketched = lines.groupBy("line").agg(F.hll_sketch_agg("site", F.lit(SKETCH_LOG2)).alias("sites"))
-    spread = stored(
-        sketched.select("line", F.hll_sketch_estimate("sites").alias("sites")).filter(F.col("sites") >= min_sites * (1 - BAND))
-    )
-    near = spread.filter(F.col("sites") <= min_sites * (1 + BAND)).select("line")
-    exact = lines.join(near, "line", "left_semi").select("line", "site").distinct().groupBy("line").count()
-    sure = spread.filter(F.col("sites") > min_sites * (1 + BAND)).select("line")
-    return sure.unionByName(exact.filter(F.col("count") >= min_sites).select("line"))
+    """Keys of the lines found on at least `min_sites` distinct sites and in as many distinct texts."""
+    sketch = lambda column: F.hll_sketch_estimate(F.hll_sketch_agg(column, F.lit(SKETCH_LOG2)))
+    sketched = lines.groupBy("line").agg(sketch("site").alias("sites"), sketch("_hash").alias("texts"))
+    least = F.least("sites", "texts")
+    spread = stored(sketched.select("line", least.alias("least")).filter(F.col("least") >= min_sites * (1 - BAND)))
+    near = spread.filter(F.col("least") <= min_sites * (1 + BAND)).select("line")
+    exact = lines.join(near, "line", "left_semi").groupBy("line").agg(F.count_distinct("site").alias("sites"), F.count_distinct("_hash").alias("texts"))
+    sure = spread.filter(F.col("least") > min_sites * (1 + BAND)).select("line")
+    return sure.unionByName(exact.filter(least >= min_sites).select("line"))
 
 
 def remove_boilerplate(docs: DataFrame, text: str = "text", site: str = "source", min_sites: int = MIN_SITES, count_into: str | None = "lines_cut") -> DataFrame:
@@ -67,12 +66,10 @@ def remove_boilerplate(docs: DataFrame, text: str = "text", site: str = "source"
     )
     joined = keyed.join(cut, ["_id", "_hash"], "left")
     lines_kept = F.filter(F.split(text, "\n"), lambda line: ~F.array_contains("_cut", _key(line)))
-    trimmed = joined.withColumn("_rest", F.when(F.col("_cut").isNotNull(), F.array_join(lines_kept, "\n")))
-    cuts = F.coalesce(F.length("_rest") >= (1 - MOST_CUT) * F.length(text), F.lit(False))
-    breaks = lambda t: F.length(t) - F.length(F.replace(t, F.lit("\n"), F.lit("")))
+    trimmed = joined.withColumn("_kept", F.when(F.col("_cut").isNotNull(), lines_kept))
     return trimmed.withColumns(
         {
-            text: F.when(cuts, F.col("_rest")).otherwise(F.col(text)),
-            "_cuts": F.when(cuts, breaks(F.col(text)) - breaks(F.col("_rest"))).otherwise(0),
+            text: F.coalesce(F.array_join("_kept", "\n"), F.col(text)),
+            "_cuts": F.coalesce(F.size(F.split(text, "\n")) - F.when(F.col("_kept").isNotNull(), F.size("_kept")), F.lit(0)),
         }
     ).select(*restored([c for c in docs.columns if c != count_into], *used), *([F.col("_cuts").alias(count_into)] if count_into else []))

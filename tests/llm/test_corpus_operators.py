@@ -78,6 +78,15 @@ def test_lines_of_many_sites_are_cut(spark, folder_of, odd_folder, empty_folder)
     assert queries.without_boilerplate(spark, empty_folder).count() == 0
 
 
+def test_long_boilerplate_is_cut_from_short_pages_but_copies_stay_whole(spark, folder_of):
+    menu = "\n".join(f"menu entry number {k} leads to another part of this site" for k in range(6))
+    copied = "an article that many sites copy\nwith a second line of its own\nand a third line to end it"
+    texts = [f"page {i} is short\n{menu}" for i in range(12)] + [menu] + [copied] * 12
+    rows = [{"doc_id": i, "text": t, "lang": "en", "source": f"site{i % 13}"} for i, t in enumerate(texts)]
+    found = {r["doc_id"]: (r["text"], r["lines_cut"]) for r in queries.without_boilerplate(spark, folder_of(rows)).collect()}
+    assert found == {i: (f"page {i} is short", 6) for i in range(12)} | {12: ("", 6)} | {i: (copied, 0) for i in range(13, 25)}
+
+
 @pytest.mark.parametrize("rows", ["tiny_docs", "odd_rows", "copies", "none"])
 def test_shards_are_even_and_keep_equal_texts_together(spark, rows, request, folder_of):
     made = {"copies": ["the same text"] * 50 + [f"text {i % 20}" for i in range(60)] + [f"single {i}" for i in range(43)], "none": []}
