@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from basketry.llm.tables import NO_ID, restored, set_aside, stored
 
 MIN_SITES = 10
-#: Shorter lines recur by chance.
-MIN_WORDS = 3
 #: log2 of the sketches' size, and the band around the threshold that is counted exactly (four standard errors).
 SKETCH_LOG2, BAND = 10, 0.13
 
@@ -31,8 +29,7 @@ def _key(line: Column) -> Column:
 
 
 def _site_lines(docs: DataFrame, text: str, site: str) -> DataFrame:
-    long_enough = r"^\s*+" + r"\S++\s++" * (MIN_WORDS - 1) + r"\S"
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(long_enough))
+    lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(_WHITE)) != "")
     keys = F.array_distinct(F.transform(lines, _key))
     return docs.select("_id", "_hash", F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"), F.explode(keys).alias("line"))
 

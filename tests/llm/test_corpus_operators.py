@@ -87,6 +87,13 @@ def test_long_boilerplate_is_cut_from_short_pages_but_copies_stay_whole(spark, f
     assert found == {i: (f"page {i} is short", 6) for i in range(12)} | {12: ("", 6)} | {i: (copied, 0) for i in range(13, 25)}
 
 
+def test_short_lines_of_many_sites_are_cut(spark, folder_of):
+    own = lambda i: f"text number {i} is told here by nobody else"
+    rows = [{"doc_id": i, "text": f"Home\n\n{own(i)}\nRead more\n" + "Rare" * (i < 9), "lang": "en", "source": f"site{i}"} for i in range(12)]
+    found = {r["doc_id"]: (r["text"], r["lines_cut"]) for r in queries.without_boilerplate(spark, folder_of(rows)).collect()}
+    assert found == {i: (f"\n{own(i)}\n" + "Rare" * (i < 9), 2) for i in range(12)}
+
+
 @pytest.mark.parametrize("rows", ["tiny_docs", "odd_rows", "copies", "none"])
 def test_shards_are_even_and_keep_equal_texts_together(spark, rows, request, folder_of):
     made = {"copies": ["the same text"] * 50 + [f"text {i % 20}" for i in range(60)] + [f"single {i}" for i in range(43)], "none": []}
