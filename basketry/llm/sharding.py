@@ -1,6 +1,8 @@
 """Balanced shards that keep linked documents together, by label propagation under quotas.
 
-Documents with the same link value are neighbours. They start on shards dealt
+Documents with the same link value are neighbours. Large groups are placed
+first, by size; only one that no shard has room for is cut, into as few pieces
+as the free places allow. The others start on shards dealt
 by a hash. In each round every group of neighbours votes for the shard where
 most of its members are, and moves there if the shard's quota has room; full
 shards drop out of the next vote. Documents without neighbours then fill the
@@ -9,13 +11,35 @@ shards up, so that their row counts differ by one at most.
 
 from __future__ import annotations
 
+from heapq import heapify, heappop, heappush
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructType
 
 from basketry.llm.tables import restored, running_totals, set_aside, stored
 
+#: Groups with more than this part of a shard's rows are placed one by one on the driver.
+LARGE = 1 / 128
+
+
+def _place_large(groups: list[tuple], room: list[int]) -> list[tuple]:
+    """(link, begin, end, shard) for the rows of (link, size) groups, largest first; takes the places from `room`."""
+    waiting = [(-size, i, 0) for i, (_, size) in enumerate(groups)]
+    heapify(waiting)
+    pieces = []
+    while waiting:
+        size, i, begin = heappop(waiting)
+        fitting = [s for s, r in enumerate(room) if r >= -size]
+        shard = min(fitting, key=room.__getitem__) if fitting else max(range(len(room)), key=room.__getitem__)
+        taken = min(-size, room[shard])
+        pieces.append((groups[i][0], begin, begin + taken, shard))
+        room[shard] -= taken
+        if taken < -size:
+            heappush(waiting, (size + taken, i, begin + taken))
+    return pieces
+
 
 def _pick(number, bounds: list[int]):
     """The index of the range that a number falls into, given the ranges' ends."""
@@ -29,10 +53,9 @@ def balanced_shards(rows: DataFrame, link: str, order: list[str], shards: int =
     """Add `shard` (0 to shards - 1) and `slot` (gapless from 0 within the shard).
 
     `order` names columns that tell most rows apart; rows equal in them may
-    swap places. A null link has no neighbours. A group larger than half a
-    shard is first cut into parts of about that size, since it could never
-    stay together; groups that find no room are split over the free places.
-    Counts per shard are all that reaches the driver. Other columns stay; own
+    swap places. A null link has no neighbours. Small groups that find no room
+    are split over the free places. Counts per shard and the sizes of large
+    groups (at most 128 a shard) are all that reaches the driver. Other columns stay; own
     columns named shard or slot are replaced.
     """
     used = list(dict.fromkeys([link, *order]))
@@ -40,31 +63,36 @@ def balanced_shards(rows: DataFrame, link: str, order: list[str], shards: int =
     rows = stored(set_aside(rows, *used).withColumn("_seat", F.xxhash64(*order)))
     total = rows.count()
     quota = [total // shards + (s < total % shards) for s in range(shards)]
-    half = max(1, total // (2 * shards))
     groups = rows.filter(F.col(link).isNotNull()).groupBy(F.col(link).alias("_link")).agg(F.count("*").alias("_all")).filter("_all > 1")
-    parts = groups.select("_link", F.ceil(F.col("_all") / half).cast("int").alias("_parts"))
-    linked = stored(
-        rows.join(parts, rows[link] == parts["_link"], "left").withColumn("_part", F.pmod(F.hash("_seat"), F.coalesce("_parts", F.lit(1)))).drop("_parts")
-    )
+    room = list(quota)
+    pieces = _place_large([tuple(r) for r in groups.filter(F.col("_all") > LARGE * total / shards).collect()], room)
+    fields = StructType([groups.schema["_link"]]).add("_begin", LongType()).add("_end", LongType()).add("_home", IntegerType())
+    pieces = rows.sparkSession.createDataFrame(pieces, fields)
+    is_large = rows[link] == pieces["_link"]
+    large = running_totals(rows.join(pieces, is_large, "left_semi"), [link], order, "_place")
+    inside = (large[link] == pieces["_link"]) & (F.col("_place") >= F.col("_begin")) & (F.col("_place") < F.col("_end"))
+    large = large.join(pieces, inside).drop("_link", "_begin", "_end", "_place")
+    linked = rows.join(pieces, is_large, "left_anti").join(groups.select("_link"), rows[link] == groups["_link"], "left")
+    linked = stored(linked)
     votes = stored(
         linked.filter(F.col("_link").isNotNull())
-        .groupBy("_link", "_part", F.pmod("_seat", F.lit(shards)).cast("int").alias("_at"))
+        .groupBy("_link", F.pmod("_seat", F.lit(shards)).cast("int").alias("_at"))
         .agg(F.count("*").alias("_members"))
     )
-    room, homes, waiting = list(quota), [], votes
+    homes, waiting = [votes.select("_link", F.lit(0).alias("_home")).filter(F.lit(False))], votes
     while any(room):
         has_room = F.array(*[F.lit(r > 0) for r in room])
         best = F.max(F.struct(F.get(has_room, F.col("_at")).alias("ok"), F.col("_members").alias("n"), F.col("_at").alias("at")))
         # Where all members' shards are full, the emptiest shard takes the group.
         emptiest = max(range(shards), key=lambda s: room[s])
-        wishes = waiting.groupBy("_link", "_part").agg(F.sum("_members").alias("_n"), best.alias("b")).select(
-            "_link", "_part", "_n", F.when(F.col("b.ok"), F.col("b.at")).otherwise(emptiest).alias("_home")
+        wishes = waiting.groupBy("_link").agg(F.sum("_members").alias("_n"), best.alias("b")).select(
+            "_link", "_n", F.when(F.col("b.ok"), F.col("b.at")).otherwise(emptiest).alias("_home")
         )
-        queued = running_totals(wishes, ["_home"], ["_link", "_part"], "_before", F.col("_n"))
+        queued = running_totals(wishes, ["_home"], ["_link"], "_before", F.col("_n"))
         fits = F.col("_before") + F.col("_n") <= F.get(F.array(*map(F.lit, room)), F.col("_home"))
         decided = stored(queued.withColumn("_fits", fits))
         moved = {r["_home"]: r["n"] for r in decided.filter("_fits").groupBy("_home").agg(F.sum("_n").alias("n")).collect()}
-        homes.append(decided.filter("_fits").select("_link", "_part", "_home"))
+        homes.append(decided.filter("_fits").select("_link", "_home"))
         left = {r["_home"] for r in decided.filter("not _fits").select("_home").distinct().collect()}
         room = [r - moved.get(s, 0) for s, r in enumerate(room)]
         if not left:
@@ -73,14 +101,12 @@ def balanced_shards(rows: DataFrame, link: str, order: list[str], shards: int =
         closed = [0 if s in left else r for s, r in enumerate(room)]
         if not any(closed):
             break
-        waiting = waiting.join(decided.filter("not _fits").select("_link", "_part"), ["_link", "_part"], "left_semi")
+        waiting = waiting.join(decided.filter("not _fits").select("_link"), "_link", "left_semi")
         room = closed
-    placed = homes[0] if homes else None
+    placed = homes[0]
     for more in homes[1:]:
         placed = placed.unionByName(more)
-    if placed is None:
-        return running_totals(rows.withColumn("shard", F.lit(0)), ["shard"], order, "slot").select(*names, "shard", "slot")
-    seated = stored(linked.join(placed, ["_link", "_part"], "left").drop("_link", "_part"))
+    seated = stored(linked.join(placed, "_link", "left").drop("_link").unionByName(large))
     taken = {r["_home"]: r["count"] for r in seated.filter("_home is not null").groupBy("_home").count().collect()}
     free = list(accumulate(q - taken.get(s, 0) for s, q in enumerate(quota)))
     loose = running_totals(seated.filter("_home is null").withColumn("_all", F.lit(0)), ["_all"], order, "_place")

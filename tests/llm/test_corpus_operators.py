@@ -113,6 +113,16 @@ def test_shards_are_even_and_keep_equal_texts_together(spark, rows, request, fol
         assert all(len(homes[k]) == 1 for k, n in times.items() if n <= len(rows) // 16)
 
 
+def test_large_groups_lie_on_as_few_shards_as_can_hold_them(spark, folder_of):
+    sizes = {"a third of all rows": 264, "a whole shard": 100, "most of a shard": 90, "over half a shard": 60}
+    texts = [t for t, n in sizes.items() for _ in range(n)]
+    texts += [f"single {i}" for i in range(800 - len(texts))]
+    homes = defaultdict(set)
+    for r in queries.balanced_document_shards(spark, folder_of(texts)).collect():
+        homes[r["text_crc32"]].add(r["shard"])
+    assert [len(homes[zlib.crc32(t.encode())]) for t in sizes] == [3, 1, 1, 1]
+
+
 def test_fingerprints_estimate_generalised_jaccard(spark, folder_of, odd_rows, tiny_docs, empty_folder):
     def weight(text):
         return Counter((text or "").encode().translate(None, b"\0").split())
