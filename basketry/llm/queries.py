@@ -14,10 +14,13 @@ from basketry.llm import (
     line_dedup,
     packing,
     quality,
+    quality_classifier,
     secrets,
     sharding,
+    token_alignment,
 )
-from basketry.llm.tables import read_documents, tokenizer_file
+from basketry.llm.tables import read_documents, stored, tokenizer_file
+from basketry.sources.tables import table_path
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,3 +147,25 @@ def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices in all paragraphs of all documents, by family."""
     found = licenses.paragraphs(read_documents(spark, folder))
     return licenses.classify(found, licenses.train(found))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Learned quality of every document, fitted on three quarters of the labelled ones."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 4 == 2
+    docs = read_documents(spark, folder).select("doc_id", "text", held_out.alias("held_out"))
+    measured = stored(quality_classifier.measure(docs).drop("text"))
+    labels = spark.read.parquet(table_path(folder, "labels")).groupBy("doc_id").agg(F.avg("quality").alias("label"))
+    model = quality_classifier.fit(measured.filter("not held_out").join(labels, "doc_id"))
+    scored = quality_classifier.score(measured, model)
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in every document, and how usual its links are in the corpus."""
+    docs = read_documents(spark, folder).select("doc_id", "text")
+    found = token_alignment.align(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = stored(found.withColumn("groups_sha256", digest).drop("text", "groups"))
+    return token_alignment.with_counts(aligned).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
