@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators import approx as A
 from basketry.operators import history as H
+from basketry.operators import returns
 from basketry.sources.tables import read_history
 
 
@@ -84,3 +85,8 @@ def customer_country_conflicts(spark: SparkSession, tables_dir: str) -> DataFram
 def approx_quantity_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     qs = {"q25": 0.25, "q50": 0.5, "q75": 0.75, "q95": 0.95}
     return A.approx_quantiles(_log(spark, tables_dir), "StockCode", "Quantity", qs)
+
+
+def match_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The purchases that each return reverses, the latest first."""
+    return returns.match_returns(_log(spark, tables_dir))
