@@ -74,7 +74,7 @@ def load_batch(
     if batch_id in recorded:
         return None
     store.discard_pending_ids()
-    version = store.current_version(recorded)
+    version = store.current_version()
     q_state = store.read_quantity_state(version)
     s_state = store.read_stock_state(version)
 
@@ -104,11 +104,11 @@ def load_batch(
             q_merged = M.merge_additive_flagged(
                 q_state, R.quantity_delta(clean, by_batch=False), S.QUANTITY_KEYS, ["QuantitySum"]
             ).observe(q_obs, inserts)
-            store.write_snapshot("retail_agg", q_merged.drop("_in_state", "_in_delta"), batch_id)
+            store.write_snapshot("retail_agg", q_merged.drop("_in_state", "_in_delta"), version + 1)
             if options.stop_after == "quantity":
                 raise StopRequested("quantity")
             s_merged = M.merge_stock_flagged(s_state, R.stock_delta(clean, by_batch=False)).observe(s_obs, inserts)
-            store.write_snapshot("stock_info", s_merged.drop("_in_state", "_in_delta"), batch_id)
+            store.write_snapshot("stock_info", s_merged.drop("_in_state", "_in_delta"), version + 1)
             if options.stop_after == "stock":
                 raise StopRequested("stock")
             new_keys, new_codes = int(q_obs.get["inserts"]), int(s_obs.get["inserts"])
@@ -117,7 +117,7 @@ def load_batch(
     finally:
         tagged.unpersist()
 
-    store.record_batch(batch_id)
+    store.record_batch(batch_id, version + 1)
     return (batch_id, raw, acc, raw - acc, clean_count, acc - clean_count, new_keys, new_codes)
 
 
@@ -145,7 +145,7 @@ def stage_pending(store: Store, feed: DataFrame, pending: list[int]) -> DataFram
     batch is then read with partition pruning. The staged copy also cuts the
     lineage back to the source.
     """
-    path = f"{store.root}/_staged_feed"
+    path = store.staged_feed
     (
         feed.filter(F.col("batch_id").isin(pending))
         .select(*S.LINE_COLUMNS, "batch_id")
@@ -167,11 +167,14 @@ def ingest_batches(
         return []
     staged = stage_pending(store, feed, pending)
     results = []
-    for b in pending:
-        counts = load_batch(store, staged.filter(F.col("batch_id") == b), b, options, recorded)
-        if counts is not None:
-            results.append(counts)
-            recorded = recorded + [b]
+    try:
+        for b in pending:
+            counts = load_batch(store, staged.filter(F.col("batch_id") == b), b, options, recorded)
+            if counts is not None:
+                results.append(counts)
+                recorded = recorded + [b]
+    finally:
+        store.fs.delete(store.staged_feed)
     return results
 
 

@@ -13,12 +13,13 @@ from pyspark.sql import types as T
 
 from basketry import schemas as S
 from basketry.operators import merge as M
+from basketry.operators import rebuild
 from basketry.operators import rollups as R
 from basketry.operators import validation as V
 from basketry.plans import ingest as I
 from basketry.sources.csv_io import read_csv, write_csv
 from basketry.sources.store import Store, default_root
-from basketry.sources.tables import read_feed, read_history, read_table
+from basketry.sources.tables import read_feed, read_history, read_table, table_path
 
 
 def _recorded(spark: SparkSession, tables_dir: str) -> list[int]:
@@ -38,7 +39,7 @@ def seeded_store(spark: SparkSession, tables_dir: str, root: str | None = None)
     """A new store holding the input tables' clean log, states and batch record."""
     store = Store(spark, root or default_root(spark))
     store.seed(
-        read_history(spark, tables_dir),
+        table_path(tables_dir, "invoice_history"),
         read_table(spark, tables_dir, "quantity_state"),
         read_table(spark, tables_dir, "stock_state"),
         read_table(spark, tables_dir, "loaded_batches"),
@@ -212,8 +213,7 @@ def truncate_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rebuild_quantity_from_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running quantities recomputed from the clean log, written as a new snapshot."""
-    log = read_history(spark, tables_dir).filter(F.col("Country").isNotNull())
-    rebuilt = R.quantity_delta(log, by_batch=False)
+    rebuilt = rebuild.quantity(read_history(spark, tables_dir))
     store = Store(spark, default_root(spark))
     store.write_snapshot("retail_agg", rebuilt, "rebuilt")
     return store.read_quantity_state("rebuilt")
@@ -221,8 +221,7 @@ def rebuild_quantity_from_log(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def rebuild_stock_from_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The catalog replayed batch by batch from the clean log, written as a new snapshot."""
-    deltas = R.stock_delta(read_history(spark, tables_dir), by_batch=True)
-    rebuilt = M.replay_stock(deltas)
+    rebuilt = rebuild.stock(read_history(spark, tables_dir))
     store = Store(spark, default_root(spark))
     store.write_snapshot("stock_info", rebuilt, "rebuilt")
     return store.read_stock_state("rebuilt")

@@ -4,15 +4,17 @@ Layout under the store root:
 
     retail_atomic/batch_id=<b>/   clean log, one partition per batch
     retail_audit/batch_id=<b>/    audit log, one partition per batch
-    retail_agg/v=<b>/             quantity snapshot written by batch b
-    stock_info/v=<b>/             catalog snapshot written by batch b
-    loaded_batches/batch_id=<b>/  the record of a completed batch
+    retail_agg/v=<n>/             quantity snapshots
+    stock_info/v=<n>/             catalog snapshots
+    loaded_batches/batch_id=<b>/  what was recorded of the batch: loaded or withdrawn, and the snapshots' number
+    earlier_log/                  where the clean log of earlier loads lies, if it is kept elsewhere
 
 A batch writes its two log partitions and two snapshots, each to a path of
 its own (overwriting any partial output of an earlier attempt), and records
-itself last. Readers only see recorded batches, so a stop at any point
-followed by a rerun gives the same tables as an uninterrupted run. One
-writer at a time is assumed.
+itself last. Readers only see recorded batches and the snapshots of the latest
+record, so a stop at any point followed by a rerun gives the same tables as an
+uninterrupted run. Everything is in the folder: a store that is opened again
+goes on where it ended. One writer at a time is assumed.
 
 The root must be on storage every executor shares (HDFS, object storage).
 `default_root` places it under the session's `spark.checkpoint.dir`.
@@ -28,7 +30,11 @@ from pyspark.sql import functions as F
 
 from basketry import schemas as S
 
-SEED_VERSION = "seed"
+SEED_VERSION = 0
+#: One line for each load and each withdrawal of a batch; the one with the highest version counts.
+RECORD = "batch_id long, loaded_at timestamp_ntz, version int, withdrawn boolean"
+#: Tables whose rows can be replaced, with their partition column.
+PARTITIONED = {"retail_atomic": ("batch_id", S.CLEAN_LOG), "retail_audit": ("batch_id", S.AUDIT_LOG), "retail_agg": ("v", S.QUANTITY_STATE)}
 
 
 class _FileSystem:
@@ -43,11 +49,8 @@ class _FileSystem:
     def exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._Path(path)))
 
-    def list_dirs(self, path: str) -> list[str]:
-        p = self._Path(path)
-        if not self._fs.exists(p):
-            return []
-        return [s.getPath().getName() for s in self._fs.listStatus(p) if s.isDirectory()]
+    def delete(self, path: str) -> None:
+        self._fs.delete(self._Path(path), True)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -82,22 +85,27 @@ def default_root(spark: SparkSession, name: str | None = None) -> str:
 class Store:
     """The five stored tables of the load, kept as Parquet under one root."""
 
-    def __init__(self, spark: SparkSession, root: str, earlier_log: DataFrame | None = None):
-        """`earlier_log` holds clean lines of earlier loads that are kept elsewhere."""
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.earlier_log = earlier_log
         self.fs = _FileSystem(spark, self.root)
         # Highest ids of the recorded batches; read from the logs once, then advanced
         # when a batch is recorded. Ids of an unrecorded batch stay pending, so a
         # rerun after a stop numbers that batch again from the same start.
         self._max_ids: dict[str, int] = {}
         self._pending_ids: dict[str, int] = {}
+        for table in PARTITIONED:
+            self._finish_replacing(table)
 
     # ---- paths -------------------------------------------------------------
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    @property
+    def staged_feed(self) -> str:
+        """Raw lines of the batches that a run is loading; gone when it ends."""
+        return f"{self.root}/_staged_feed"
+
     def _partition(self, table: str, batch_id: int) -> str:
         return f"{self.path(table)}/batch_id={batch_id}"
 
@@ -113,43 +121,39 @@ class Store:
             self._write_empty(table, schema)
 
     def _write_empty(self, table: str, schema) -> None:
+        schema = RECORD if table == "loaded_batches" else schema
         empty = self.spark.createDataFrame([], schema)
         if table in ("retail_agg", "stock_info"):
             empty.write.mode("overwrite").parquet(self._snapshot(table, SEED_VERSION))
         else:
             empty.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("batch_id").parquet(self.path(table))
 
-    def seed(
-        self,
-        history: DataFrame,
-        quantity_state: DataFrame,
-        stock_state: DataFrame,
-        loaded_batches: DataFrame,
-    ) -> None:
+    def seed(self, log_path: str, quantity_state: DataFrame, stock_state: DataFrame, loaded_batches: DataFrame) -> None:
         """Start the store from existing tables: the clean log, both states and the record.
 
-        The log stays where it lies; the store adds its own batches to it.
+        The log stays where it lies; the store notes its path and adds its own batches to it.
         """
-        self.earlier_log = history
-        self._write_empty("retail_atomic", S.CLEAN_LOG)
-        self.spark.createDataFrame([], S.AUDIT_LOG).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("batch_id").parquet(
-            self.path("retail_audit")
-        )
-        quantity_state.select(*S.QUANTITY_STATE.fieldNames()).write.mode("overwrite").parquet(
-            self._snapshot("retail_agg", SEED_VERSION)
-        )
-        stock_state.select(*S.STOCK_STATE.fieldNames()).write.mode("overwrite").parquet(
-            self._snapshot("stock_info", SEED_VERSION)
-        )
-        loaded_batches.select("batch_id", "loaded_at").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("batch_id").parquet(
-            self.path("loaded_batches")
-        )
+        self.create_tables(replace=True)
+        self._note_earlier_log([log_path])
+        self.write_snapshot("retail_agg", quantity_state.select(*S.QUANTITY_STATE.fieldNames()), SEED_VERSION)
+        self.write_snapshot("stock_info", stock_state.select(*S.STOCK_STATE.fieldNames()), SEED_VERSION)
+        record = loaded_batches.select("batch_id", "loaded_at", F.lit(SEED_VERSION).alias("version"), F.lit(False).alias("withdrawn"))
+        record.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("batch_id").parquet(self.path("loaded_batches"))
+
+    def _note_earlier_log(self, paths: list[str]) -> None:
+        self.spark.createDataFrame([(p,) for p in paths], "path string").coalesce(1).write.mode("overwrite").parquet(self.path("earlier_log"))
+
+    def read_earlier_log(self) -> DataFrame | None:
+        """Clean lines of earlier loads that are kept outside the store."""
+        if not self.fs.exists(self.path("earlier_log")):
+            return None
+        found = self.spark.read.schema("path string").parquet(self.path("earlier_log")).first()
+        return self.spark.read.schema(S.CLEAN_LOG).parquet(found.path) if found else None
 
     def truncate(self) -> None:
         """Empty every table, the catalog and the batch record included; schemas stay."""
-        for table, (schema, _) in S.STORED_TABLES.items():
-            self._write_empty(table, schema)
-        self.earlier_log = None
+        self.create_tables(replace=True)
+        self._note_earlier_log([])
         self._max_ids.clear()
         self._pending_ids.clear()
 
@@ -159,15 +163,25 @@ class Store:
         rows = self.read_record().select("batch_id").collect()
         return sorted(int(r.batch_id) for r in rows)
 
+    def _latest_record(self) -> DataFrame:
+        """One row per batch that was ever recorded (a small table)."""
+        lines = self.spark.read.schema(RECORD).parquet(self.path("loaded_batches"))
+        return lines.groupBy("batch_id").agg(F.max_by(F.struct("loaded_at", "version", "withdrawn"), "version").alias("r")).select("batch_id", "r.*")
+
     def read_record(self) -> DataFrame:
-        return self.spark.read.schema(S.LOADED_BATCHES).parquet(self.path("loaded_batches"))
+        return self._latest_record().filter("not withdrawn").select("batch_id", "loaded_at")
 
     def _read_log(self, table: str, schema, recorded_only: bool) -> DataFrame:
         df = self.spark.read.schema(schema).parquet(self.path(table))
-        if table == "retail_atomic" and self.earlier_log is not None:
-            df = df.unionByName(self.earlier_log.select(*df.columns))
+        earlier = self.read_earlier_log() if table == "retail_atomic" else None
+        record = self._latest_record()
         if recorded_only:
-            df = df.join(self.read_record().select("batch_id"), "batch_id", "left_semi")
+            # A batch that the store has loaded itself is no longer read from the earlier log.
+            own = record.filter("not withdrawn" if earlier is None else f"not withdrawn and version > {SEED_VERSION}")
+            df = df.join(own.select("batch_id"), "batch_id", "left_semi")
+        if earlier is not None:
+            kept = record.filter(f"not withdrawn and version = {SEED_VERSION}") if recorded_only else record.filter(f"version > {SEED_VERSION}")
+            df = df.unionByName(earlier.join(kept.select("batch_id"), "batch_id", "left_semi" if recorded_only else "left_anti").select(*df.columns))
         return df.select(*schema.fieldNames())
 
     def read_clean_log(self, recorded_only: bool = True) -> DataFrame:
@@ -176,15 +190,9 @@ class Store:
     def read_audit_log(self, recorded_only: bool = True) -> DataFrame:
         return self._read_log("retail_audit", S.AUDIT_LOG, recorded_only)
 
-    def current_version(self, recorded: list[int] | None = None):
-        """The snapshot of the latest recorded batch that wrote one, else the seed."""
-        recorded = self.recorded_batches() if recorded is None else recorded
-        for b in sorted(recorded, reverse=True):
-            if self.fs.exists(f"{self._snapshot('retail_agg', b)}/_SUCCESS") and self.fs.exists(
-                f"{self._snapshot('stock_info', b)}/_SUCCESS"
-            ):
-                return b
-        return SEED_VERSION
+    def current_version(self) -> int:
+        """The number of the snapshots that belong to the latest record."""
+        return self._latest_record().agg(F.max("version")).first()[0] or SEED_VERSION
 
     def read_quantity_state(self, version=None) -> DataFrame:
         version = self.current_version() if version is None else version
@@ -228,12 +236,61 @@ class Store:
         """Write a state as a new snapshot; the previous one is never touched."""
         df.write.mode("overwrite").parquet(self._snapshot(table, version))
 
-    def record_batch(self, batch_id: int, loaded_at: datetime | None = None) -> None:
-        """Mark the batch complete. Called last, after all of its writes."""
-        loaded_at = loaded_at or datetime.now().replace(microsecond=0)
-        self.spark.createDataFrame([(loaded_at,)], "loaded_at timestamp_ntz").write.mode("overwrite").parquet(
-            self._partition("loaded_batches", batch_id)
-        )
+    def record_batch(self, batch_id: int, version: int, loaded_at: datetime | None = None) -> None:
+        """Mark the batch complete, with the snapshots it wrote. Called last, after all of its writes."""
+        self._record(batch_id, version, loaded_at or datetime.now().replace(microsecond=0), False)
         for table, top in self._pending_ids.items():
             self._max_ids[table] = max(self._max_ids.get(table, 0), top)
         self._pending_ids.clear()
+
+    def record_withdrawal(self, batch_id: int, version: int) -> None:
+        """Take a batch out of the record; the snapshots of that version become the current ones."""
+        self._record(batch_id, version, None, True)
+
+    def _record(self, batch_id: int, version: int, loaded_at: datetime | None, withdrawn: bool) -> None:
+        line = self.spark.createDataFrame([(loaded_at, version, withdrawn)], "loaded_at timestamp_ntz, version int, withdrawn boolean")
+        line.coalesce(1).write.mode("append").parquet(self._partition("loaded_batches", batch_id))
+
+    def empty_log_batch(self, table: str, batch_id: int) -> None:
+        """Remove a batch's rows from a log, if it has any there."""
+        if self.fs.exists(self._partition(table, batch_id)):
+            self.write_log_batch(table, self.spark.createDataFrame([], PARTITIONED[table][1]), batch_id)
+
+    # ---- replacing rows ----------------------------------------------------
+    def own_earlier_log(self) -> None:
+        """Copy the earlier log into the store, which then no longer reads it where it lies."""
+        earlier = self.read_earlier_log()
+        if earlier is not None:
+            reloaded = self._latest_record().filter(f"version > {SEED_VERSION}").select("batch_id")
+            self._replace_partitions("retail_atomic", earlier.join(reloaded, "batch_id", "left_anti"))
+            self._note_earlier_log([])
+
+    def read_partitions(self, table: str) -> DataFrame:
+        """All stored rows with their partition's name, unrecorded batches and older snapshots included."""
+        part, schema = PARTITIONED[table]
+        return self.spark.read.schema(schema if part in schema.fieldNames() else f"{part} int, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema)).parquet(self.path(table))
+
+    def replace_rows(self, table: str, kept: DataFrame, emptied: list[int]) -> None:
+        """Replace the partitions that `kept` has rows of, and empty those listed.
+
+        The rows are first written beside the table. After a stop, opening the
+        store finishes the replacement from there, so no kept row is lost.
+        """
+        part, schema = PARTITIONED[table]
+        for value in emptied:
+            self.spark.createDataFrame([], schema).drop(part).write.mode("overwrite").parquet(f"{self.path(table)}/{part}={value}")
+        copy = f"{self.root}/_replacing/{table}"
+        kept.write.mode("overwrite").parquet(copy)
+        self._replace_partitions(table, self.spark.read.schema(kept.schema).parquet(copy))
+        self.fs.delete(copy)
+
+    def _replace_partitions(self, table: str, rows: DataFrame) -> None:
+        part = PARTITIONED[table][0]
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(self.path(table))
+
+    def _finish_replacing(self, table: str) -> None:
+        copy = f"{self.root}/_replacing/{table}"
+        if self.fs.exists(f"{copy}/_SUCCESS"):
+            rows = self.spark.read.schema(self.read_partitions(table).schema).parquet(copy)
+            self._replace_partitions(table, rows)
+            self.spark.createDataFrame([], rows.schema).write.mode("overwrite").parquet(copy)
