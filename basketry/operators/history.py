@@ -286,3 +286,14 @@ def customer_country_conflicts(log: DataFrame) -> DataFrame:
         .filter(F.col("_k") >= 2)
         .select("CustomerID", "countries", "main_country", (F.col("_top") / F.col("_all")).alias("main_share"))
     )
+
+
+def revenue_restatements(lines: DataFrame) -> DataFrame:
+    """Per month and load with lines dated in it: the revenue it brought, and the month's revenue known since."""
+    month = F.trunc("InvoiceDate", "month").alias("month")
+    revenue = F.sum(F.col("Quantity") * F.col("UnitPrice")).cast("decimal(38,4)")
+    # One row per month and load is left before the windows.
+    changes = lines.filter("InvoiceDate is not null").groupBy(month, "batch_id").agg(revenue.alias("revenue_change"))
+    loads = Window.partitionBy("month").orderBy("batch_id")
+    known = F.sum("revenue_change").over(loads.rowsBetween(Window.unboundedPreceding, 0)).cast("decimal(38,4)")
+    return changes.select("month", "batch_id", F.row_number().over(loads).alias("version"), "revenue_change", known.alias("revenue_known"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from basketry import schemas as S
 from basketry.operators import profiling as P
+from basketry.operators import repairs
 from basketry.operators import rollups as R
 from basketry.operators import validation as V
 from basketry.operators.approx import (
@@ -160,3 +161,8 @@ def row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("name", F.col("row_count").cast("bigint").alias("row_count"))
+
+
+def recover_rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected lines that pass once their date and price are written in the usual layout."""
+    return repairs.recovered_lines(V.tag_reasons(_feed(spark, tables_dir)))

@@ -233,3 +233,16 @@ UNION ALL SELECT 'quantity_state', count(*) FROM quantity_state
 UNION ALL SELECT 'stock_state', count(*) FROM stock_state
 UNION ALL SELECT 'loaded_batches', count(*) FROM loaded_batches
 """
+
+REVENUE_RESTATEMENTS_SQL = TAGGED_FEED_CTE + r"""
+, lines AS (
+  SELECT InvoiceDate, Quantity, UnitPrice, batch_id FROM invoice_history
+  UNION ALL SELECT InvoiceDate, Quantity, UnitPrice, batch_id FROM clean
+), changes AS (
+  SELECT CAST(date_trunc('month', InvoiceDate) AS DATE) AS month, batch_id,
+         CAST(sum(CAST(Quantity AS DECIMAL(18, 0)) * UnitPrice) AS DECIMAL(38, 4)) AS revenue_change
+  FROM lines GROUP BY ALL
+)
+SELECT month, batch_id, row_number() OVER w AS version, revenue_change, sum(revenue_change) OVER w AS revenue_known
+FROM changes WINDOW w AS (PARTITION BY month ORDER BY batch_id)
+"""

@@ -117,7 +117,7 @@ def load_batch(
     finally:
         tagged.unpersist()
 
-    store.record_batch(batch_id, version + 1)
+    store.record_batches([batch_id], version + 1)
     return (batch_id, raw, acc, raw - acc, clean_count, acc - clean_count, new_keys, new_codes)
 
 
@@ -178,6 +178,39 @@ def ingest_batches(
     return results
 
 
+def load_together(store: Store, lines: DataFrame, batches: list[int]) -> None:
+    """Load several small batches in one go; the tables end as if each had been loaded by itself, in ascending order.
+
+    Each step runs once for all batches: the split, both logs, the sum of the
+    quantities, and the catalog, whose prices are still merged batch by batch.
+    Batches that are recorded are left out; the others are recorded together,
+    last, those without any line included.
+    """
+    recorded = set(store.recorded_batches())
+    batches = [b for b in batches if b not in recorded]
+    if not batches:
+        return
+    store.discard_pending_ids()
+    version = store.current_version()
+    tagged = V.tag_reasons(lines.filter(F.col("batch_id").isin(batches)).select(*S.LINE_COLUMNS, "batch_id")).persist(StorageLevel.MEMORY_AND_DISK)
+    clean = V.dedupe(V.to_typed(V.accepted(tagged))).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for table, schema, rows, order in (
+            ("retail_audit", S.AUDIT_LOG, V.rejected(tagged), AUDIT_ID_ORDER),
+            ("retail_atomic", S.CLEAN_LOG, clean, M.CLEAN_ID_ORDER),
+        ):
+            start = store.max_id(table)
+            store.write_log_batches(table, M.with_row_ids(rows, start, ["batch_id", *order]).select(*schema.fieldNames()))
+            store.advance_id(table, start, rows.count())
+        quantities = M.merge_quantity(store.read_quantity_state(version), R.quantity_delta(clean, by_batch=False))
+        store.write_snapshot("retail_agg", quantities, version + 1)
+        store.write_snapshot("stock_info", M.replay_stock(R.stock_delta(clean), store.read_stock_state(version)), version + 1)
+    finally:
+        clean.unpersist()
+        tagged.unpersist()
+    store.record_batches(batches, version + 1)
+
+
 def counts_frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(rows, BATCH_COUNTS)
 

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators import approx as A
+from basketry.operators import churn
 from basketry.operators import history as H
 from basketry.operators import returns
-from basketry.sources.tables import read_history
+from basketry.operators import validation as V
+from basketry.sources.store import default_root
+from basketry.sources.tables import read_feed, read_history
 
 
 def _log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,3 +93,21 @@ def approx_quantity_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
 def match_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The purchases that each return reverses, the latest first."""
     return returns.match_returns(_log(spark, tables_dir))
+
+
+def revenue_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's revenue as it was known after every load, of the log and all feed batches."""
+    columns = ["InvoiceDate", "Quantity", "UnitPrice", "batch_id"]
+    return H.revenue_restatements(_log(spark, tables_dir).select(*columns).unionByName(V.clean_rows(read_feed(spark, tables_dir)).select(*columns)))
+
+
+def churn_scores(spark: SparkSession, tables_dir: str, next_scores: str | None = None) -> DataFrame:
+    """How likely each customer was to stop buying 90 days before the log's end, and whether they did.
+
+    The scores for the 90 days after the log's end are written to the folder
+    `next_scores`, by default one under the checkpoint folder.
+    """
+    log = _log(spark, tables_dir)
+    checked, ahead = churn.churn_scores(log)
+    ahead.write.mode("overwrite").parquet(next_scores or f"{default_root(spark)}/churn_scores")
+    return checked

@@ -232,24 +232,28 @@ class Store:
         """Replace the batch's partition of a log (a retry never duplicates rows)."""
         df.drop("batch_id").write.mode("overwrite").parquet(self._partition(table, batch_id))
 
+    def write_log_batches(self, table: str, df: DataFrame) -> None:
+        """Replace the partitions of all batches in `df` at once."""
+        self._replace_partitions(table, df)
+
     def write_snapshot(self, table: str, df: DataFrame, version) -> None:
         """Write a state as a new snapshot; the previous one is never touched."""
         df.write.mode("overwrite").parquet(self._snapshot(table, version))
 
-    def record_batch(self, batch_id: int, version: int, loaded_at: datetime | None = None) -> None:
-        """Mark the batch complete, with the snapshots it wrote. Called last, after all of its writes."""
-        self._record(batch_id, version, loaded_at or datetime.now().replace(microsecond=0), False)
+    def record_batches(self, batch_ids: list[int], version: int, loaded_at: datetime | None = None) -> None:
+        """Mark batches complete, with the snapshots they wrote. Called last, after all of their writes."""
+        self._record(batch_ids, version, loaded_at or datetime.now().replace(microsecond=0), False)
         for table, top in self._pending_ids.items():
             self._max_ids[table] = max(self._max_ids.get(table, 0), top)
         self._pending_ids.clear()
 
     def record_withdrawal(self, batch_id: int, version: int) -> None:
         """Take a batch out of the record; the snapshots of that version become the current ones."""
-        self._record(batch_id, version, None, True)
+        self._record([batch_id], version, None, True)
 
-    def _record(self, batch_id: int, version: int, loaded_at: datetime | None, withdrawn: bool) -> None:
-        line = self.spark.createDataFrame([(loaded_at, version, withdrawn)], "loaded_at timestamp_ntz, version int, withdrawn boolean")
-        line.coalesce(1).write.mode("append").parquet(self._partition("loaded_batches", batch_id))
+    def _record(self, batch_ids: list[int], version: int, loaded_at: datetime | None, withdrawn: bool) -> None:
+        lines = self.spark.createDataFrame([(b, loaded_at, version, withdrawn) for b in batch_ids], RECORD)
+        lines.coalesce(1).write.mode("append").partitionBy("batch_id").parquet(self.path("loaded_batches"))
 
     def empty_log_batch(self, table: str, batch_id: int) -> None:
         """Remove a batch's rows from a log, if it has any there."""

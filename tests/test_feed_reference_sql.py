@@ -2,11 +2,12 @@
 
 import pytest
 
-from basketry.plans import feed, feed_sql
+from basketry.plans import feed, feed_sql, log_reports
 
 from helpers import assert_same, duck_rows
 
 CASES = [
+    (log_reports.revenue_restatements, feed_sql.REVENUE_RESTATEMENTS_SQL),
     (feed.validate_rows, feed_sql.VALIDATED_FEED_SQL),
     (feed.clean_rows, feed_sql.CLEAN_FEED_SQL),
     (feed.audit_rows, feed_sql.REJECTED_FEED_SQL),
