@@ -11,14 +11,17 @@ from __future__ import annotations
 import base64
 import hashlib
 import heapq
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 #: The split pattern that belongs to the rank files. White space is spelled out
 #: so that it is Unicode's own White_Space set.
@@ -26,8 +29,10 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-#: Distinct pre-tokens a worker remembers before it starts anew (about 250 MB).
-REMEMBERED = 1_000_000
+#: Distinct pre-tokens in each of the two generations that a worker remembers (about 40 MB each).
+REMEMBERED = 150_000
+#: Characters that are worked on together, about; a longer text goes alone.
+TOGETHER = 2_000_000
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -94,6 +99,7 @@ class Codec:
         self.bytes = [ids[bytes([b])] for b in range(256)]
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def merge(self, piece: bytes) -> list[int]:
         """Merge the lowest-ranked adjacent pair, leftmost first, until none is left."""
@@ -118,11 +124,14 @@ class Codec:
         return [x for x in ids if x >= 0]
 
     def _resolve(self, word: str) -> bytes:
-        piece = word.encode()
-        whole = self.whole.get(piece)
-        out = np.array([whole] if whole >= 0 else self.merge(piece), "<u4").tobytes()
+        """Ids of a word that the younger generation doesn't hold; words in use pass into it from the older one."""
+        out = self.older.get(word)
+        if out is None:
+            piece = word.encode()
+            whole = self.whole.get(piece)
+            out = array("I", [whole] if whole >= 0 else self.merge(piece)).tobytes()
         if len(self.known) >= REMEMBERED:
-            self.known.clear()
+            self.older, self.known = self.known, {}
         self.known[word] = out
         return out
 
@@ -146,37 +155,54 @@ def _codec(shared) -> Codec:
     return _CODECS[key]
 
 
-def _share(docs: DataFrame, ranks_path: str):
+def _added(docs: DataFrame, ranks_path: str, source: str, names: list[str], work: Callable) -> DataFrame:
+    """Add binary columns that `work` makes of a codec and some values of a column; own columns with these names are replaced.
+
+    The vocabulary is read where the query is planned and sent to the workers
+    (below 2 MB for 50,000 tokens).
+    """
     tokens = read_ranks(ranks_path)
     key = hashlib.sha256(b"\n".join(map(base64.b64encode, tokens))).hexdigest()
-    return docs.sparkSession.sparkContext.broadcast((key, tokens))
+    shared = docs.sparkSession.sparkContext.broadcast((key, tokens))
+    kept = docs.select("*", F.col(source).alias("_source")).drop(*names)
+
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = _codec(shared)
+        for batch in batches:
+            values = batch.column("_source")
+            # Null lengths count as 0.
+            ends = np.cumsum(pc.fill_null(pc.binary_length(values), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+            begin = 0
+            while begin < len(batch):
+                held = ends[begin - 1] if begin else 0
+                end = max(begin + 1, int(np.searchsorted(ends, held + TOGETHER, "right")))
+                found = [pa.array(column, pa.binary()) for column in work(codec, values.slice(begin, end - begin).to_pylist())]
+                own = batch.slice(begin, end - begin)
+                yield pa.RecordBatch.from_arrays([*own.columns[:-1], *found], [*own.schema.names[:-1], *names])
+                begin = end
+
+    fields = [f for f in kept.schema.fields if f.name != "_source"]
+    return kept.mapInArrow(added, StructType([*fields, *(StructField(name, BinaryType()) for name in names)]))
 
 
 def encode(docs: DataFrame, ranks_path: str, text: str = "text", into: str = "ids") -> DataFrame:
     """Add the token ids of every text as binary (little-endian unsigned 32-bit).
 
-    A null text has no ids, like an empty one. The vocabulary is read where the
-    query is planned and sent to the workers (below 2 MB for 50,000 tokens).
+    A null text has no ids, like an empty one.
     """
-    shared = _share(docs, ranks_path)
-
-    @F.pandas_udf("binary")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = _codec(shared)
-        for texts in batches:
-            yield pd.Series([codec.encode(t or "") for t in texts], dtype=object)
-
-    return docs.withColumn(into, ids(F.col(text)))
+    return _added(docs, ranks_path, text, [into], lambda codec, texts: [[codec.encode(t or "") for t in texts]])
 
 
 def decode(encoded: DataFrame, ranks_path: str, ids: str = "ids", into: str = "decoded") -> DataFrame:
     """Add the bytes that the token ids stand for; null ids decode to nothing."""
-    shared = _share(encoded, ranks_path)
+    return _added(encoded, ranks_path, ids, [into], lambda codec, rows: [[codec.decode(x or b"") for x in rows]])
 
-    @F.pandas_udf("binary")
-    def raw(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = _codec(shared)
-        for column in batches:
-            yield pd.Series([codec.decode(x or b"") for x in column], dtype=object)
 
-    return encoded.withColumn(into, raw(F.col(ids)))
+def round_trip(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
+    """`encode`, then `decode`, in one pass over the texts: adds ids and decoded."""
+
+    def both(codec: Codec, texts: list[str | None]) -> list[list[bytes]]:
+        ids = [codec.encode(t or "") for t in texts]
+        return [ids, [codec.decode(x) for x in ids]]
+
+    return _added(docs, ranks_path, text, ["ids", "decoded"], both)

@@ -23,6 +23,8 @@ CELLS = 1 << 15
 #: Labelled documents per language that a model is fitted on, about; all where there are fewer.
 FIT_DOCUMENTS = 20_000
 UNKNOWN = "und"
+#: Name of the share of a text that no learned language explains.
+OTHER = "other"
 
 
 @cache
@@ -46,6 +48,12 @@ def trigram_cells(text: str | None) -> np.ndarray:
 class Model:
     languages: list[str]
     logs: np.ndarray  # languages x cells
+    background: bool = False
+
+    def with_background(self) -> Model:
+        """The model with one more component, in which all trigrams are as likely; it stands for unlearned languages."""
+        flat = np.full((1, CELLS), -np.log(CELLS))
+        return Model(self.languages, np.r_[self.logs, flat], True)
 
     def mixture(self, text: str | None, rounds: int = 12, penalty: float = 3.0) -> list[tuple[str, float]]:
         """Languages of a text with their shares, largest first; empty without letters or languages."""
@@ -66,6 +74,7 @@ class Model:
                 share = share * (part @ (counts / (share @ part))) / n
             return share, float(counts @ np.log(share @ part))
 
+        names = [*self.languages, OTHER]
         order = np.argsort(-fit(np.arange(len(self.languages)))[0], kind="stable")
         best = (np.ones(1), fit(order[:1])[1])
         for k in range(2, len(order) + 1):
@@ -73,8 +82,14 @@ class Model:
             if fits - best[1] <= penalty * np.log(n + 1):
                 break
             best = (share, fits)
+        if self.background:
+            # Like any other component it has to pay for itself, so a short text never counts as foreign.
+            with_other = np.r_[order[: len(best[0])], len(self.languages)]
+            share, fits = fit(with_other)
+            if fits - best[1] > penalty * np.log(n + 1):
+                best, order = (share, fits), with_other
         found = sorted(zip(best[0], order), key=lambda x: (-x[0], x[1]))
-        return [(self.languages[i], float(min(1.0, share))) for share, i in found]
+        return [(names[i], float(min(1.0, share))) for share, i in found]
 
 
 def fit(docs: DataFrame, text: str = "text", lang: str = "lang", per_language: int = FIT_DOCUMENTS) -> Model:
@@ -115,13 +130,13 @@ def fit(docs: DataFrame, text: str = "text", lang: str = "lang", per_language: i
 
 
 def predict(docs: DataFrame, model: Model, text: str | Column = "text", into: str = "language") -> DataFrame:
-    """Add a struct (lang, score, mixture): the main language, its share, and every language with its share.
+    """Add a struct (lang, score, mixture, known): the main language, its share, every language with its share, and the learned ones' share.
 
-    A text that is null or has no letter gets `und` with score 0 and an empty mixture.
+    A text that is null or has no letter gets `und` with scores 0 and an empty mixture.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang string, score double, mixture string")
+    @F.pandas_udf("lang string, score double, mixture string, known double")
     def infer(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known = shared.value
         for texts in batches:
@@ -131,6 +146,7 @@ def predict(docs: DataFrame, model: Model, text: str | Column = "text", into: st
                     "lang": [f[0][0] if f else UNKNOWN for f in found],
                     "score": [f[0][1] if f else 0.0 for f in found],
                     "mixture": [",".join(f"{k}:{v:.3f}" for k, v in f) for f in found],
+                    "known": [float(sum(v for k, v in f if k != OTHER)) for f in found],
                 }
             )
 

@@ -32,8 +32,7 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of every document's token ids and of the text decoded from them."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    encoded = byte_bpe.encode(read_documents(spark, folder).select("doc_id", "text"), ranks).drop("text")
-    return byte_bpe.decode(encoded, ranks).select(
+    return byte_bpe.round_trip(read_documents(spark, folder).select("doc_id", "text"), ranks).select(
         "doc_id",
         F.floor(F.octet_length("ids") / 4).alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

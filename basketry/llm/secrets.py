@@ -9,6 +9,7 @@ they look live.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -42,6 +43,10 @@ PATTERNS = (
 )
 #: A value with a digit that at most this many owners hold looks live.
 LIVE_OWNERS = 2
+#: So does one of letters only that has at least this length, which few words have.
+LONG_WORD = 16
+#: Matches that are gone through together; appending to an array copies it, so short arrays keep the time linear.
+BLOCK = 100
 PLACEHOLDER = "[secret]"
 
 SPAN = "struct<kind:string,rank:int,start:int,end:int,value:string>"
@@ -52,6 +57,27 @@ def _first_pass(pattern: Pattern) -> str:
     return pattern.regex[:-1] + f"{{{pattern.least},}}" if pattern.group == 0 and "AKIA" not in pattern.regex else pattern.regex
 
 
+def _walked(items: Column, step: Callable[[Column, Column], Column], made: str, finish: Callable[[Column], Column]) -> Column:
+    """Go through an array in order with a state (at, out): a position, and an array of what was made so far.
+
+    `finish` gets the last state, whose `out` holds one array for each block of items.
+    """
+
+    def blocks(items: Column) -> Column:
+        last = F.floor((F.size(items) - 1) / BLOCK).cast("int")
+        return F.when(F.size(items) == 0, F.array(items)).otherwise(F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(items, i * BLOCK + 1, F.lit(BLOCK))))
+
+    none = lambda kind: F.array().cast(f"array<{kind}>").alias("out")
+
+    def block(state: Column, items: Column) -> Column:
+        start = F.struct(state["at"].alias("at"), none(made))
+        return F.aggregate(items, start, step, lambda end: F.struct(end["at"].alias("at"), F.array_append(state["out"], end["out"]).alias("out")))
+
+    start = F.struct(F.lit(0).alias("at"), none(f"array<{made}>"))
+    # An array of one element gives the items a name, so that they are made once.
+    return F.transform(F.array(items), lambda items: F.aggregate(blocks(items), start, block, finish))[0]
+
+
 def _spans(text: Column, pattern: Pattern, rank: int) -> Column:
     """Matches as structs with code point positions.
 
@@ -65,8 +91,6 @@ def _spans(text: Column, pattern: Pattern, rank: int) -> Column:
         F.arrays_zip(F.split(text, regex, -1).alias("gap"), found.alias("match"), values.alias("value")),
         lambda x: F.struct(F.length(x["gap"]).alias("gap"), x["match"].alias("match"), x["value"].alias("value")),
     )
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("out"))
-
     def step(state: Column, x: Column) -> Column:
         begin = state["at"] + x["gap"]
         end = begin + F.coalesce(F.length(x["match"]), F.lit(0))
@@ -78,7 +102,7 @@ def _spans(text: Column, pattern: Pattern, rank: int) -> Column:
             good = good & x["value"].rlike("[0-9]") & x["value"].rlike("[A-Z]") & x["value"].rlike("[a-z]")
         return F.struct(end.alias("at"), F.when(good, F.array_append(state["out"], span)).otherwise(state["out"]).alias("out"))
 
-    walked = F.aggregate(lengths, start, step, lambda state: state["out"])
+    walked = _walked(lengths, step, SPAN, lambda state: F.flatten(state["out"]))
     return F.when(text.rlike(regex), walked).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
@@ -103,7 +127,8 @@ def ownership(found: DataFrame, owner: str, spans: str = "spans") -> DataFrame:
     counted = by_owner.groupBy("value").agg(
         F.count(F.lit(1)).alias("owners"), F.sum("_docs").alias("documents")
     )
-    return counted.withColumn("live", (F.col("owners") <= LIVE_OWNERS) & F.col("value").rlike("[0-9]"))
+    telling = F.col("value").rlike("[0-9]") | (F.length("value") >= LONG_WORD)
+    return counted.withColumn("live", (F.col("owners") <= LIVE_OWNERS) & telling)
 
 
 def scan(docs: DataFrame, text: str = "text", owner: str = "source", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -128,29 +153,46 @@ def scan(docs: DataFrame, text: str = "text", owner: str = "source", keep: tuple
     return found.drop("_spans", "_owner").join(judged, "_row", "left").drop("_row")
 
 
+def _without(text: Column, ranges: Column) -> Column:
+    """The text with the placeholder in place of each range (start, end); ranges are sorted and may overlap."""
+
+    def cut(letters: Column) -> Column:
+        part = lambda start, end: F.array_join(F.slice(letters, start + 1, F.greatest(end - start, F.lit(0))), "")
+
+        def step(state: Column, x: Column) -> Column:
+            piece = F.concat(part(state["at"], x["start"]), F.lit(PLACEHOLDER))
+            out = F.when(x["start"] >= state["at"], F.array_append(state["out"], piece)).otherwise(state["out"])
+            return F.struct(F.greatest(state["at"], x["end"]).alias("at"), out.alias("out"))
+
+        joined = lambda state: F.concat(F.array_join(F.flatten(state["out"]), ""), part(state["at"], F.size(letters)))
+        return _walked(ranges, step, "string", joined)
+
+    return F.transform(F.array(F.split(text, "")), cut)[0]
+
+
 def redact(docs: DataFrame, text: str = "text", owner: str = "source") -> DataFrame:
-    """Replace live-looking values by a placeholder; shared examples and clean documents stay as they are.
+    """Replace live-looking values by a placeholder, where they were found as secrets.
 
-    All rows and columns stay. Only documents with candidates take part in the
-    joins; they are matched by a digest of their text, which equal texts share.
+    The same characters elsewhere, shared examples, clean documents and null
+    texts stay as they are. All rows and columns stay. Only documents with
+    candidates take part in the joins; they are matched by a digest of their
+    text, which equal texts share.
     """
     key = F.sha2(F.col(text), 256)
     names = restored(docs.columns, text, owner)
     marked = set_aside(docs, text, owner).withColumn("_spans", candidates(F.col(text)))
     found = stored(marked.filter(F.size("_spans") > 0).select(F.col(owner).alias("_owner"), "_spans", key.alias("_key")))
     live = ownership(found, "_owner", "_spans").filter("live")
-    values = (
-        found.select("_key", F.explode("_spans.value").alias("value"))
-        .distinct()
+    # A value is the end of its match.
+    ends = F.transform("_spans", lambda s: F.struct(s["value"].alias("value"), (s["end"] - F.length(s["value"])).alias("start"), s["end"].alias("end")))
+    ranges = (
+        found.select("_key", F.explode(ends).alias("s"))
+        .select("_key", "s.*")
         .join(live, "value")
         .groupBy("_key")
-        .agg(F.sort_array(F.collect_set(F.struct(F.length("value").alias("n"), "value")), asc=False).alias("_live"))
-    )
-    held = marked.filter(F.size("_spans") > 0).drop("_spans").withColumn("_key", key).join(values, "_key", "left")
-    cleaned = F.aggregate(
-        F.coalesce("_live", F.array().cast("array<struct<n:int,value:string>>")),
-        F.col(text),
-        lambda t, v: F.replace(t, v["value"], F.lit(PLACEHOLDER)),
+        .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("_live"))
     )
+    held = marked.filter(F.size("_spans") > 0).drop("_spans").withColumn("_key", key).join(ranges, "_key", "left")
+    cleaned = F.when(F.col("_live").isNull(), F.col(text)).otherwise(_without(F.col(text), F.col("_live")))
     clean = marked.filter(F.size("_spans") == 0)
     return clean.select(*names).unionByName(held.withColumn(text, cleaned).select(*names))
