@@ -193,7 +193,7 @@ __all__ = [
 ]
 
 
-def replay_stock(deltas: DataFrame, initial: DataFrame | None = None, longer_if_old_null: bool = True) -> DataFrame:
+def replay_stock(deltas: DataFrame, initial: DataFrame | None = None) -> DataFrame:
     """Fold per-batch catalog deltas into a catalog, batch by batch in batch_id order.
 
     Equivalent to calling `merge_stock` once per batch, but in one job: the

@@ -49,6 +49,12 @@ class _FileSystem:
     def exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._Path(path)))
 
+    def list_dirs(self, path: str) -> list[str]:
+        p = self._Path(path)
+        if not self._fs.exists(p):
+            return []
+        return [s.getPath().getName() for s in self._fs.listStatus(p) if s.isDirectory()]
+
     def delete(self, path: str) -> None:
         self._fs.delete(self._Path(path), True)
 
