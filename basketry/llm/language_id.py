@@ -25,6 +25,8 @@ FIT_DOCUMENTS = 20_000
 UNKNOWN = "und"
 #: Name of the share of a text that no learned language explains.
 OTHER = "other"
+#: Shorter texts, in trigrams, say too little to be called foreign.
+LEAST_FOREIGN = 50
 
 
 @cache
@@ -82,8 +84,8 @@ class Model:
             if fits - best[1] <= penalty * np.log(n + 1):
                 break
             best = (share, fits)
-        if self.background:
-            # Like any other component it has to pay for itself, so a short text never counts as foreign.
+        if self.background and n >= LEAST_FOREIGN:
+            # Like any other component it has to pay for itself.
             with_other = np.r_[order[: len(best[0])], len(self.languages)]
             share, fits = fit(with_other)
             if fits - best[1] > penalty * np.log(n + 1):
