@@ -52,17 +52,19 @@ def restored(names: list[str], *used: str) -> list[Column]:
 
 
 def running_totals(
-    df: DataFrame, keys: list[str], order: list[str], into: str, weight: Column | None = None, salts: int = 64
+    df: DataFrame, keys: list[str], order: list[str], into: str, weight: Column | None = None, salts: int = 64, rank: Column | None = None
 ) -> DataFrame:
     """Add to each row the total weight of the rows before it among those with the same keys.
 
     Rows are split over `salts` parts by a hash of the order columns; the
     parts' totals (keys x salts rows) give each part its start. One key may
     hold most rows without landing in one task. Without a weight this is a
-    gapless numbering from 0.
+    gapless numbering from 0. Rows of a lower `rank` (an int of few values)
+    come first.
     """
     weight = F.lit(1).cast("long") if weight is None else weight.cast("long")
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*order), F.lit(salts))).withColumn("_weight", weight)
+    salt = F.pmod(F.xxhash64(*order), F.lit(salts))
+    salted = df.withColumn("_salt", salt if rank is None else rank * salts + salt).withColumn("_weight", weight)
     parts = salted.groupBy(*keys, "_salt").agg(F.sum("_weight").alias("_part"))
     before = Window.partitionBy(*keys).orderBy("_salt").rowsBetween(Window.unboundedPreceding, -1)
     starts = parts.select(*keys, "_salt", F.coalesce(F.sum("_part").over(before), F.lit(0)).alias("_start"))

@@ -123,6 +123,26 @@ def test_large_groups_lie_on_as_few_shards_as_can_hold_them(spark, folder_of):
     assert [len(homes[zlib.crc32(t.encode())]) for t in sizes] == [3, 1, 1, 1]
 
 
+def test_labels_spread_until_few_links_are_cut(spark):
+    from basketry.llm import sharding
+
+    # Every row has neighbours, so no shard has room to spare.
+    sizes = [2] * 300 + [3] * 60 + [7] * 20 + [40] * 4 + [130]
+    links = [(i, k) for i, k in enumerate(k for k, n in enumerate(sizes) for _ in range(n))]
+    links += [(len(links) + i, None) for i in range(3)]
+    found = sharding.balanced_shards(spark.createDataFrame(links, "doc_id long, link long"), "link", ["doc_id"]).cache()
+    counts = Counter(r["shard"] for r in found.collect())
+    assert sum(counts.values()) == len(links) and max(counts.values()) - min(counts.values()) <= 1
+    homes = defaultdict(set)
+    for r in found.filter("link is not null").collect():
+        homes[r["link"]].add(r["shard"])
+    assert sum(len(h) > 1 for h in homes.values()) <= 8
+    pairs = Counter((r["link"], r["shard"]) for r in found.filter("link is not null").collect())
+    kept = sum(n * (n - 1) // 2 for n in pairs.values())
+    assert sharding.cut_links(found, "link") == sum(n * (n - 1) // 2 for n in sizes) - kept
+    found.unpersist()
+
+
 def test_fingerprints_estimate_generalised_jaccard(spark, folder_of, odd_rows, tiny_docs, empty_folder):
     def weight(text):
         return Counter((text or "").encode().translate(None, b"\0").split())
