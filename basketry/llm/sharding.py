@@ -97,7 +97,7 @@ def balanced_shards(rows: DataFrame, link: str, order: list[str], shards: int =
     """
     used = list(dict.fromkeys([link, *order]))
     names = restored([c for c in rows.columns if c not in ("shard", "slot")], *used)
-    rows = stored(set_aside(rows, *used).withColumn("_part", F.pmod(F.xxhash64(*order), F.lit(PARTS))))
+    rows = stored(set_aside(rows, *used).withColumn("_part", F.pmod(F.xxhash64(*order, F.lit("part")), F.lit(PARTS))))
     total = rows.count()
     room = [total // shards + (s < total % shards) for s in range(shards)]
     label = F.pmod(F.xxhash64(*order, F.lit("label")), F.lit(shards))
