@@ -144,8 +144,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices in all paragraphs of all documents, by family."""
-    found = licenses.paragraphs(read_documents(spark, folder))
-    return licenses.classify(found, licenses.train(found))
+    return licenses.notices(read_documents(spark, folder))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
