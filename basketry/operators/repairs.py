@@ -55,7 +55,7 @@ def recovered_lines(tagged: DataFrame) -> DataFrame:
     all_of = lambda column: F.array_distinct(F.flatten(F.collect_set(column))).alias("had")
     # Grouping here also computes each repair once, not again in every rule.
     distinct = repaired.groupBy(*keys).agg(all_of("had"))
-    merged = V.to_typed(V.accepted(V.tag_reasons(distinct)), ["batch_id", "had"]).groupBy(*keys).agg(all_of("had"))
+    merged = V.to_typed(V.accepted(V.tag_reasons(distinct, keep_values=True)), ["batch_id", "had"]).groupBy(*keys).agg(all_of("had"))
     known = V.to_typed(V.accepted(tagged))
     # Few lines are recovered, so the accepted ones are first cut down to those that equal one.
     known = known.join(merged.select(*keys), keys, "left_semi")

@@ -100,3 +100,17 @@ def test_merge_quantity_ignores_split_and_order(spark, tiny):
     for b in reversed(ids):
         step = M.merge_quantity(step, R.quantity_delta(clean.filter(F.col("batch_id") == b), by_batch=False))
     assert bag(one.collect()) == bag(step.collect())
+
+
+def test_each_further_batch_adds_few_jobs(spark, tiny, scratch):
+    feed = read_feed(spark, tiny)
+
+    def jobs(batches):
+        store = state.seeded_store(spark, tiny, f"{scratch}/of_{batches}")
+        ids = I.pending_batches(feed, store.recorded_batches())[:batches]
+        spark.sparkContext.setJobGroup(store.root, "load")
+        assert [c[0] for c in I.ingest_batches(store, feed, ids)] == ids
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(store.root))
+
+    assert jobs(3) - jobs(1) <= 2 * 10
