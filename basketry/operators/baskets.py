@@ -17,27 +17,39 @@ from pyspark.sql import functions as F
 from basketry.operators.history import INVOICE_KEYS
 
 
-#: Join keys that the pairs of one basket or customer are spread over.
-PAIR_SPLITS = 32
+#: Codes of one basket or customer that are paired under one join key, about.
+CODES_A_PART = 256
 
 
 def code_pairs(codes: DataFrame, keys: list[str]) -> DataFrame:
     """Every pair item_a < item_b of codes that share the keys, with each side's other columns under
     the suffixes _a and _b.
 
-    One side is dealt out by its code and the other is repeated for each
-    part, so a basket or customer with very many codes is spread over many
-    tasks. Aggregate the result right away: the sums are then partly formed
-    before anything is shuffled.
+    Aggregate the result right away: the sums are then partly formed before
+    anything is shuffled.
     """
-    held = lambda side: [F.col(c).alias(f"{c}_{side}") for c in codes.columns if c not in (*keys, "StockCode")]
-    part = F.pmod(F.xxhash64("StockCode"), F.lit(PAIR_SPLITS)).cast("int")
-    every = F.explode(F.sequence(F.lit(0), F.lit(PAIR_SPLITS - 1)))
-    a = codes.select(*keys, part.alias("_part"), F.col("StockCode").alias("item_a"), *held("a"))
-    b = codes.select(*keys, every.alias("_part"), F.col("StockCode").alias("item_b"), *held("b"))
+    a, b = dealt_sides(codes, keys)
     return a.join(b, [*keys, "_part"]).filter(F.col("item_a") < F.col("item_b"))
 
 
+def dealt_sides(codes: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Both sides of the pairs, with the part of the basket or customer in which they meet.
+
+    One with very many codes is spread over many tasks: its first side is dealt
+    out by code, into parts in proportion to the number of codes, and its second
+    side is repeated for each part. Few codes make one part, and nothing is
+    repeated.
+    """
+    held = lambda side: [F.col(c).alias(f"{c}_{side}") for c in codes.columns if c not in (*keys, "StockCode")]
+    parts = F.ceil(F.count(F.lit(1)).over(Window.partitionBy(*keys)) / CODES_A_PART).cast("int")
+    sized = codes.withColumn("_parts", parts)
+    part = F.pmod(F.xxhash64("StockCode"), F.col("_parts")).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
+    a = sized.select(*keys, part.alias("_part"), F.col("StockCode").alias("item_a"), *held("a"))
+    b = sized.select(*keys, every.alias("_part"), F.col("StockCode").alias("item_b"), *held("b"))
+    return a, b
+
+
 def basket_items(log: DataFrame) -> DataFrame:
     """One row per basket with its sorted distinct item codes."""
     return log.groupBy(*INVOICE_KEYS).agg(F.array_sort(F.collect_set("StockCode")).alias("items"))
@@ -64,12 +76,11 @@ def product_similarity(log: DataFrame, k: int = 5) -> DataFrame:
     baskets = log.select("CustomerID", "StockCode", "InvoiceNo", "InvoiceDate").distinct()
     weights = baskets.groupBy("CustomerID", "StockCode").agg(F.count("*").alias("w"))
     lengths = weights.groupBy("StockCode").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("length"))
-    products = code_pairs(weights, ["CustomerID"]).groupBy("item_a", "item_b").agg(F.sum(F.col("w_a") * F.col("w_b")).alias("product"))
-    alike = (
-        products.join(lengths.toDF("item_a", "length_a"), "item_a")
-        .join(lengths.toDF("item_b", "length_b"), "item_b")
-        .withColumn("similarity", F.col("product") / (F.col("length_a") * F.col("length_b")))
-    )
+    # Each code's length goes along with its pairs, which are far more than the codes.
+    pairs = code_pairs(weights.join(lengths, "StockCode"), ["CustomerID"]).groupBy("item_a", "item_b")
+    alike = pairs.agg(
+        F.sum(F.col("w_a") * F.col("w_b")).alias("product"), F.max("length_a").alias("length_a"), F.max("length_b").alias("length_b")
+    ).withColumn("similarity", F.col("product") / (F.col("length_a") * F.col("length_b")))
     sides = F.array(*[F.struct(F.col(x).alias("StockCode"), F.col(y).alias("similar_code")) for x, y in (("item_a", "item_b"), ("item_b", "item_a"))])
     best = Window.partitionBy("StockCode").orderBy(F.desc("similarity"), "similar_code")
     return (

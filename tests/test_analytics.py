@@ -7,6 +7,7 @@ from itertools import combinations
 import pandas as pd
 
 from basketry.functions.text import normalize_description
+from basketry.operators import baskets as B
 from basketry.plans import analytics, feed, log_reports
 from basketry.sources.tables import read_history
 from basketry.operators import validation as V
@@ -96,3 +97,13 @@ def test_sample_is_seeded_and_real(spark, tiny):
     got = Counter(r.reason for r in a.collect())
     for reason, n in strata.items():
         assert abs(got[reason] - 0.01 * n) <= 3 * math.sqrt(0.01 * n) + 1
+
+
+def test_only_baskets_with_very_many_codes_are_repeated(spark):
+    rows = [("small", f"{i:05}") for i in range(20)] + [("large", f"{i:05}") for i in range(600)]
+    codes = spark.createDataFrame(rows, "basket string, StockCode string")
+    first, second = B.dealt_sides(codes, ["basket"])
+    assert dict(map(tuple, first.groupBy("basket").count().collect())) == {"small": 20, "large": 600}
+    assert dict(map(tuple, second.groupBy("basket").count().collect())) == {"small": 20, "large": 3 * 600}
+    pairs = B.code_pairs(codes, ["basket"])
+    assert pairs.count() == pairs.distinct().count() == 20 * 19 // 2 + 600 * 599 // 2
