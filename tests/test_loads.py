@@ -1,5 +1,8 @@
 """Laws of the batch load: replay, resume after a stop, and agreement with a one-pass fold."""
 
+from decimal import Decimal
+
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -9,6 +12,7 @@ from basketry.operators import rollups as R
 from basketry.operators import validation as V
 from basketry.plans import ingest as I
 from basketry.plans import state
+from basketry.sources.store import Store
 from basketry.sources.tables import read_feed, read_table
 
 from helpers import bag
@@ -114,3 +118,46 @@ def test_each_further_batch_adds_few_jobs(spark, tiny, scratch):
         return len(spark.sparkContext.statusTracker().getJobIdsForGroup(store.root))
 
     assert jobs(3) - jobs(1) <= 2 * 10
+
+
+def test_waiting_batches_are_merged_at_once_with_the_counts_of_single_loads(spark, tiny, scratch):
+    feed = read_feed(spark, tiny)
+    together, single = (state.seeded_store(spark, tiny, f"{scratch}/{name}") for name in ("together", "single"))
+    ids = I.pending_batches(feed, together.recorded_batches())[:3]
+    counts = I.ingest_batches(together, feed, ids)
+    assert counts == [c for b in ids for c in I.ingest_batches(single, feed, [b])]
+    assert snapshot(together) == snapshot(single)
+    assert sorted(together.fs.list_dirs(together.path("retail_agg"))) == ["v=0", "v=1"]
+
+
+def test_catalog_merge_of_several_batches_keeps_repeated_and_null_codes(spark):
+    columns = "StockCode string, Description string, UnitPrice decimal(10,3), Instances long"
+    price = Decimal("1.000")
+    old = spark.createDataFrame([("A", "x", price, 1), ("A", "longer", price, 3), (None, "n", price, 1), ("B", None, None, None)], columns)
+    new = [(1, "A", "xy", Decimal("2.000"), 1), (2, "A", "z", Decimal("4.005"), 2), (2, "C", "c", price, 1), (3, "C", "cc", price, 1), (3, "B", "b", price, 1)]
+    deltas = spark.createDataFrame(new, f"batch_id long, {columns}")
+    step = old
+    for b in (1, 2, 3):
+        step = M.merge_stock(step, deltas.filter(F.col("batch_id") == b))
+    merged = M.merge_stock_batches(old, deltas)
+    assert bag(merged.drop("_new_in").collect()) == bag(step.collect())
+    assert {r.StockCode: r._new_in for r in merged.collect()} == {"A": None, "B": None, None: None, "C": 2}
+
+
+def test_a_record_of_several_batches_cut_short_is_finished(spark, tiny, scratch, monkeypatch):
+    feed = read_feed(spark, tiny)
+    store = state.seeded_store(spark, tiny, f"{scratch}/cut")
+    ids = I.pending_batches(feed, store.recorded_batches())[:2]
+    append = Store._append_record
+
+    def stop_half_way(self, lines):
+        append(self, lines.filter(F.col("batch_id") == ids[0]))
+        raise I.StopRequested("record")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(Store, "_append_record", stop_half_way)
+        with pytest.raises(I.StopRequested):
+            I.ingest_batches(store, feed, ids)
+    again = Store(spark, store.root)
+    assert set(ids) <= set(again.recorded_batches())
+    assert I.ingest_batches(again, feed, ids) == []
