@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 
 #: Trigrams are hashed to this many cells.
 CELLS = 1 << 15
-#: Labelled documents per language that a model is fitted on, about; all where there are fewer.
-FIT_DOCUMENTS = 20_000
 UNKNOWN = "und"
 #: Name of the share of a text that no learned language explains.
 OTHER = "other"
@@ -94,22 +92,15 @@ class Model:
         return [(names[i], float(min(1.0, share))) for share, i in found]
 
 
-def fit(docs: DataFrame, text: str = "text", lang: str = "lang", per_language: int = FIT_DOCUMENTS) -> Model:
-    """Fit trigram distributions on labelled documents.
+def fit(docs: DataFrame, text: str = "text", lang: str = "lang") -> Model:
+    """Fit trigram distributions on all labelled documents.
 
-    Rows without text or label are left out. About `per_language` documents
-    of each language are used, chosen by a hash of the text; rare languages
-    are used whole. What reaches the driver is one count per language and
-    cell, whatever the number of documents.
+    Rows without text or label are left out. What reaches the driver is one
+    count per language and cell, whatever the number of documents.
     """
     labelled = docs.filter(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(
         F.col(lang).alias("label"), F.col(text).alias("body")
     )
-    sizes = {r["label"]: r["count"] for r in docs.filter(F.col(lang).isNotNull()).groupBy(F.col(lang).alias("label")).count().collect()}
-    if not sizes:
-        return Model([], np.zeros((0, CELLS)))
-    shares = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, per_language / n))])
-    draw = F.pmod(F.xxhash64("body"), F.lit(1_000_003)) / F.lit(1_000_003.0)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals: dict[str, np.ndarray] = {}
@@ -122,8 +113,10 @@ def fit(docs: DataFrame, text: str = "text", lang: str = "lang", per_language: i
             at = np.flatnonzero(cells)
             yield pd.DataFrame({"label": label, "cell": at, "n": cells[at]})
 
-    counted = labelled.filter(draw < shares[F.col("label")]).mapInPandas(count, "label string, cell long, n long")
+    counted = labelled.mapInPandas(count, "label string, cell long, n long")
     found = counted.groupBy("label", "cell").agg(F.sum("n").alias("n")).toPandas()
+    if found.empty:
+        return Model([], np.zeros((0, CELLS)))
     languages = sorted(found["label"].unique())
     counts = np.zeros((len(languages), CELLS))
     counts[found["label"].map({k: i for i, k in enumerate(languages)}).to_numpy(int), found["cell"].to_numpy(int)] = found["n"]
