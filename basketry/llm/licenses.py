@@ -6,8 +6,8 @@ their own as well, for short notices among other text.
 
 Paragraphs become sparse sets of the word 1- and 2-grams that occur in licence
 notices. A multinomial logistic regression tells licence families and `unknown` apart. It is trained on the
-notices below, worded in several ways, against paragraphs of the corpus; the
-probability a family needs is calibrated on other corpus paragraphs. A
+notices below, worded in several ways, against all other paragraphs of the
+corpus, on which the probability that a family needs is calibrated too. A
 prediction is confirmed if the paragraph covers enough of one of the family's
 templates.
 """
@@ -77,8 +77,6 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
 }
 FAMILIES = [UNKNOWN, *TEMPLATES]
 FEATURES = 1 << 12
-#: Corpus paragraphs that the classifier sees as unknown, and as many for calibration, about.
-UNKNOWN_PARAGRAPHS = 4000
 #: Share of unlicensed paragraphs that may pass the calibrated threshold.
 FALSE_SHARE = 0.001
 #: Share of a template's pairs of neighbouring words that confirms a prediction.
@@ -127,8 +125,11 @@ class LicenceModel:
 
 
 def _featurised(bodies: DataFrame) -> DataFrame:
-    words = bodies.withColumn("words", _words(F.col("body"))).withColumn("grams", _grams(F.col("words")))
-    return HashingTF(inputCol="grams", outputCol="features", numFeatures=FEATURES, binary=True).transform(words)
+    return _hashed(bodies.withColumn("words", _words(F.col("body"))).withColumn("grams", _grams(F.col("words"))))
+
+
+def _hashed(grams: DataFrame) -> DataFrame:
+    return HashingTF(inputCol="grams", outputCol="features", numFeatures=FEATURES, binary=True).transform(grams)
 
 
 def _worded(spark: SparkSession) -> DataFrame:
@@ -141,40 +142,42 @@ def _worded(spark: SparkSession) -> DataFrame:
     )
 
 
-def train(found: DataFrame) -> LicenceModel:
-    """Fit and calibrate on `found` paragraphs.
+def _unlicensed(found: DataFrame) -> DataFrame:
+    """(grams, n): the distinct feature sets of paragraphs that are no notices, and how many paragraphs have each.
 
-    The unknown class is a bounded draw of them, chosen by a hash of the text.
     Paragraphs that share three or more words in a row with a template are left
-    out of it, since they may be notices. A corpus without paragraphs gives a
-    model that knows the templates and `unknown` as an empty text.
+    out, since they may be notices.
     """
-    spark = found.sparkSession
     known = {" ".join(t) for bodies in TEMPLATES.values() for body in bodies for t in _triples(body)}
-    total = found.count()
-    share = min(1.0, 2 * UNKNOWN_PARAGRAPHS / max(total, 1))
-    place = F.pmod(F.xxhash64("body"), F.lit(1_000_003)) / 1_000_003.0
     in_threes = lambda words: F.transform(words, lambda w, i: F.concat_ws(" ", w, F.get(words, i + 1), F.get(words, i + 2)))
-    triples = F.element_at(F.transform(F.array(_words(F.col("body"))), in_threes), 1)
-    drawn = (
-        found.select("body", place.alias("place"))
-        .filter(F.col("place") < share)
-        .filter(~F.arrays_overlap(triples, F.array(*[F.lit(k) for k in sorted(known)])))
-        .persist()
-    )
+    near = lambda words: F.arrays_overlap(in_threes(words), F.array(*[F.lit(k) for k in sorted(known)]))
+    # As the row of a generator a paragraph is split into words once.
+    judged = found.select(F.explode(F.array(_words(F.col("body")))).alias("words"))
+    grams = F.sort_array(F.array_distinct(_grams(F.col("words")))).alias("grams")
+    return judged.filter(~near(F.col("words"))).select(grams).groupBy("grams").agg(F.count(F.lit(1)).alias("n"))
+
+
+def train(found: DataFrame) -> LicenceModel:
+    """Fit and calibrate on all `found` paragraphs.
+
+    All that are no notices make up the unknown class. Those with the same
+    features are one example, weighted by their number, which gives the same
+    model as single ones. A corpus without paragraphs gives a model that knows
+    the templates and `unknown` as an empty text.
+    """
+    spark = found.sparkSession
+    unlicensed = _hashed(_unlicensed(found)).select("features", "n").persist()
     empty = spark.createDataFrame([(0.0, "")], "label double, body string")
-    unknown = drawn.filter(F.col("place") < share / 2).select(F.lit(0.0).alias("label"), "body").unionByName(empty)
-    classes = _worded(spark).unionByName(unknown)
-    sizes = {r["label"]: r["count"] for r in classes.groupBy("label").count().collect()}
-    weight = F.element_at(F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, 1.0 / n)]), F.col("label"))
-    examples = _featurised(classes).withColumn("weight", weight * sum(sizes.values())).select("label", "features", "weight").coalesce(4).persist()
+    worded = _featurised(_worded(spark).unionByName(empty).coalesce(1)).select("label", "features", F.lit(1).cast("long").alias("n"))
+    classes = worded.unionByName(unlicensed.select(F.lit(0.0).alias("label"), "features", "n"))
+    sizes = {r["label"]: r["n"] for r in classes.groupBy("label").agg(F.sum("n").alias("n")).collect()}
+    weight = F.element_at(F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, sum(sizes.values()) / n)]), F.col("label"))
+    examples = classes.select("label", "features", (F.col("n") * weight).alias("weight"))
     classifier = LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=30, family="multinomial").fit(examples)
-    sure = classifier.transform(_featurised(drawn.filter(F.col("place") >= share / 2))).select(
-        (1 - F.get(vector_to_array("probability"), F.lit(0))).alias("p")
-    )
-    limit = sure.agg(F.percentile_approx("p", 1 - FALSE_SHARE, 10_000)).first()[0]
-    examples.unpersist()
-    drawn.unpersist()
+    sure = classifier.transform(unlicensed).select((1 - F.get(vector_to_array("probability"), F.lit(0))).alias("p"), "n")
+    # Five decimals bound the number of different values that the exact percentile keeps.
+    limit = sure.agg(F.percentile(F.floor(F.col("p") * 100_000) / 100_000, 1 - FALSE_SHARE, F.col("n"))).first()[0]
+    unlicensed.unpersist()
     return LicenceModel(classifier, max(0.5, limit or 0.0))
 
 
