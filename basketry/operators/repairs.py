@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketry.functions.parsing import parse_invoice_date, parse_price
 from basketry.operators import validation as V
-from basketry.schemas import LINE_COLUMNS, RULES
+from basketry.schemas import LINE_COLUMNS
 
-#: Reasons that a repair can remove.
+#: Reasons that a repair can remove, in rule order.
 REPAIRABLE = ["invoice_date", "unit_price"]
 #: Other layouts of a date, with the groups of day, month, year, hour and minute.
 DATE_LAYOUTS = {
@@ -41,23 +42,25 @@ def recovered_lines(tagged: DataFrame) -> DataFrame:
 
     One row per distinct batch and typed line; lines that the batch's accepted
     ones hold already are left out. Nothing but date and price is repaired, so
-    only lines without another reason are looked at.
+    only lines without another reason are looked at, and only a text that its
+    rule refused is repaired and parsed again.
     """
-    candidates = V.rejected(tagged).filter(F.size(F.array_except("reasons", F.array(*map(F.lit, REPAIRABLE)))) == 0)
-    repaired = candidates.select(
-        *[c for c in LINE_COLUMNS if c not in ("InvoiceDate", "UnitPrice")],
-        repaired_date(F.col("InvoiceDate")).alias("InvoiceDate"),
-        repaired_price(F.col("UnitPrice")).alias("UnitPrice"),
-        "batch_id",
-        F.col("reasons").alias("had"),
+    near = tagged.filter(F.size(F.array_except("reasons", F.array(*map(F.lit, REPAIRABLE)))) == 0)
+    texts = {"_date": F.col("InvoiceDate"), "_price": F.col("UnitPrice")}
+    typed = V.to_typed(near.withColumns(texts), ["batch_id", "reasons", *texts]).withColumns(
+        {
+            "InvoiceDate": F.coalesce("InvoiceDate", parse_invoice_date(repaired_date(F.col("_date")))),
+            "UnitPrice": F.coalesce("UnitPrice", parse_price(repaired_price(F.col("_price")))),
+        }
     )
     keys = [*LINE_COLUMNS, "batch_id"]
-    all_of = lambda column: F.array_distinct(F.flatten(F.collect_set(column))).alias("had")
-    # Grouping here also computes each repair once, not again in every rule.
-    distinct = repaired.groupBy(*keys).agg(all_of("had"))
-    merged = V.to_typed(V.accepted(V.tag_reasons(distinct, keep_values=True)), ["batch_id", "had"]).groupBy(*keys).agg(all_of("had"))
-    known = V.to_typed(V.accepted(tagged))
-    # Few lines are recovered, so the accepted ones are first cut down to those that equal one.
-    known = known.join(merged.select(*keys), keys, "left_semi")
-    in_order = F.filter(F.array(*map(F.lit, RULES)), lambda rule: F.array_contains("had", rule))
-    return merged.join(known, keys, "left_anti").select(*keys, in_order.alias("reasons"))
+    passing = typed.filter(F.col("InvoiceDate").isNotNull() & F.col("UnitPrice").isNotNull()).select(*keys, "reasons")
+    # Hardly any lines are equal, so they are dealt out first rather than collected by each task that reads them.
+    met = passing.repartition(*keys).groupBy(*keys).agg(
+        *[F.bool_or(F.array_contains("reasons", rule)).alias(f"_{rule}") for rule in REPAIRABLE],
+        F.bool_or(F.size("reasons") == 0).alias("_accepted"),
+    )
+    had = {rule: F.col(f"_{rule}") for rule in REPAIRABLE}
+    # A line without a batch equals no accepted one.
+    known = F.col("_accepted") & F.col("batch_id").isNotNull()
+    return met.select(*keys, V.names_where(had).alias("reasons"), known.alias("_known")).filter(~F.col("_known") & (F.size("reasons") > 0)).drop("_known")

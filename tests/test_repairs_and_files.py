@@ -110,3 +110,8 @@ def test_lapsed_customers_score_higher(spark):
     log = spark.createDataFrame(rows, "CustomerID string, StockCode string, InvoiceDate timestamp_ntz, Quantity int, UnitPrice decimal(10,4)")
     found = churn.churn_scores(log)[0].toPandas()
     assert ((found["churn_probability"] - found["stopped"]) ** 2).mean() < 0.12
+
+
+def test_the_repair_reads_the_lines_once(spark):
+    recovered = repairs.recovered_lines(V.tag_reasons(spark.createDataFrame([], S.FEED), keep_values=True))
+    assert recovered._jdf.queryExecution().executedPlan().toString().count("Scan ExistingRDD") == 1
