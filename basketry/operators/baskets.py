@@ -9,7 +9,12 @@ frequent enough (a pair cannot be more frequent than either of its items).
 from __future__ import annotations
 
 import math
+from functools import partial
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +24,9 @@ from basketry.operators.history import INVOICE_KEYS
 
 #: Codes of one basket or customer that are paired under one join key, about.
 CODES_A_PART = 256
+#: Lines for each block of codes that are compared in one task, about, and blocks at least.
+LINES_A_BLOCK, LEAST_BLOCKS = 4_000_000, 4
+SIMILAR = pa.schema({"StockCode": pa.string(), "similar_code": pa.string(), "similarity": pa.float64()})
 
 
 def code_pairs(codes: DataFrame, keys: list[str]) -> DataFrame:
@@ -67,30 +75,80 @@ def product_cooccurrence(log: DataFrame, min_baskets: int = 5) -> DataFrame:
     )
 
 
-def product_similarity(log: DataFrame, k: int = 5) -> DataFrame:
+def product_similarity(log: DataFrame, k: int = 5, blocks: int | None = None) -> DataFrame:
     """The k codes most often bought by the same customers as each code, by cosine similarity.
 
     A code's vector holds, per customer, the number of baskets with it. Codes
     that share no customer with another one have no row.
+
+    Nearly all codes can have a customer in common, so their pairs are never
+    rows: codes are dealt to blocks, each task multiplies the vectors of two
+    blocks and returns the k best of its second block for each code of its first.
     """
-    baskets = log.select("CustomerID", "StockCode", "InvoiceNo", "InvoiceDate").distinct()
+    blocks = blocks or max(LEAST_BLOCKS, math.ceil(log.count() / LINES_A_BLOCK))
+    baskets = log.select("CustomerID", "StockCode", "InvoiceNo", "InvoiceDate").filter("StockCode is not null").distinct()
     weights = baskets.groupBy("CustomerID", "StockCode").agg(F.count("*").alias("w"))
-    lengths = weights.groupBy("StockCode").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("length"))
-    # Each code's length goes along with its pairs, which are far more than the codes.
-    pairs = code_pairs(weights.join(lengths, "StockCode"), ["CustomerID"]).groupBy("item_a", "item_b")
-    alike = pairs.agg(
-        F.sum(F.col("w_a") * F.col("w_b")).alias("product"), F.max("length_a").alias("length_a"), F.max("length_b").alias("length_b")
-    ).withColumn("similarity", F.col("product") / (F.col("length_a") * F.col("length_b")))
-    sides = F.array(*[F.struct(F.col(x).alias("StockCode"), F.col(y).alias("similar_code")) for x, y in (("item_a", "item_b"), ("item_b", "item_a"))])
+    dealt = lambda column: F.pmod(F.xxhash64(column), F.lit(blocks)).cast("int")
+    # A code's customers are kept in several lists, so none grows with the log.
+    vectors = weights.groupBy("StockCode", dealt("CustomerID")).agg(F.collect_list(F.struct("CustomerID", "w")).alias("bought"))
+    vectors = vectors.select("StockCode", F.col("bought.CustomerID").alias("customers"), F.col("bought.w").alias("w"))
+    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    first = vectors.select("*", dealt("StockCode").alias("a"), every.alias("b")).groupBy("a", "b")
+    second = vectors.select("*", every.alias("a"), dealt("StockCode").alias("b")).groupBy("a", "b")
+    alike = first.cogroup(second).applyInArrow(partial(_most_similar, k), "StockCode string, similar_code string, similarity double")
     best = Window.partitionBy("StockCode").orderBy(F.desc("similarity"), "similar_code")
     return (
-        alike.select(F.inline(sides), "similarity")
-        .withColumn("rank", F.row_number().over(best))
+        alike.withColumn("rank", F.row_number().over(best))
         .filter(F.col("rank") <= k)
         .select("StockCode", "rank", "similar_code", "similarity")
     )
 
 
+def _entries(vectors: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The codes in ascending order with their lengths; and the code's position and the weight of each entry."""
+    at, codes = pd.factorize(vectors["StockCode"].to_pandas(), sort=True)
+    sizes = pc.list_value_length(vectors["w"]).to_numpy()
+    code, w = np.repeat(at, sizes), pc.list_flatten(vectors["w"]).to_numpy().astype(float)
+    return np.asarray(codes, object), np.sqrt(np.bincount(code, w * w, len(codes))), code, w
+
+
+def _most_similar(k: int, first: pa.Table, second: pa.Table) -> pa.Table:
+    """For each code of the first block, the k most similar other ones of the second."""
+    names, found = ["StockCode", "similar_code", "similarity"], []
+    codes_a, length_a, code_a, w_a = _entries(first)
+    codes_b, length_b, code_b, w_b = _entries(second)
+    customers = pa.chunked_array([c for t in (first, second) for c in pc.list_flatten(t["customers"]).chunks], pa.string())
+    customer = customers.combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy()
+    customer_a, customer_b = customer[: len(w_a)], customer[len(w_a) :]
+
+    # The second block's entries by customer, the first one's by code. Nobody is the customer of a line without one.
+    order = np.argsort(customer_b, kind="stable")
+    order = order[np.count_nonzero(customer_b < 0) :]
+    code_b, w_b = code_b[order], w_b[order]
+    held = np.bincount(customer_b[order], minlength=customer.max(initial=-1) + 1)
+    begin = np.cumsum(held) - held
+    order = np.argsort(code_a, kind="stable")
+    order = order[customer_a[order] >= 0]
+    ends = np.searchsorted(code_a[order], np.arange(len(codes_a) + 1))
+    customer_a, w_a = customer_a[order], w_a[order]
+
+    for i, code in enumerate(codes_a if len(codes_b) else ()):
+        own = slice(ends[i], ends[i + 1])
+        times = held[customer_a[own]]
+        entry = np.arange(times.sum()) + np.repeat(begin[customer_a[own]] - np.cumsum(times) + times, times)
+        product = np.bincount(code_b[entry], np.repeat(w_a[own], times) * w_b[entry], len(codes_b))
+        similarity = product / (length_a[i] * length_b)
+        similarity[codes_b == code] = 0
+        for _ in range(min(k, len(codes_b))):
+            # The first of equal ones, which is the smallest code.
+            j = similarity.argmax()
+            if similarity[j] <= 0:
+                break
+            found.append((code, codes_b[j], similarity[j]))
+            similarity[j] = 0
+    return pa.table(dict(zip(names, zip(*found))) if found else {n: [] for n in names}, SIMILAR)
+
+
 def _fp_model(log: DataFrame, min_support: float, min_confidence: float):
     baskets = basket_items(log).select("items")
     n = baskets.count()

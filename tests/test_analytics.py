@@ -1,10 +1,12 @@
 """Basket analytics, code resolution and approximate queries against plain pandas computations."""
 
 import math
+import random
 from collections import Counter
 from itertools import combinations
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from basketry.functions.text import normalize_description
 from basketry.operators import baskets as B
@@ -107,3 +109,22 @@ def test_only_baskets_with_very_many_codes_are_repeated(spark):
     assert dict(map(tuple, second.groupBy("basket").count().collect())) == {"small": 20, "large": 3 * 600}
     pairs = B.code_pairs(codes, ["basket"])
     assert pairs.count() == pairs.distinct().count() == 20 * 19 // 2 + 600 * 599 // 2
+
+
+def test_similar_codes_are_found_over_all_blocks_without_forming_pairs(spark):
+    rng = random.Random(4)
+    bought = {(f"c{rng.randrange(12)}", f"{rng.randrange(60):05}", str(i)) for i in range(400)}
+    bought |= {("large", f"{i:05}", "one") for i in range(60)} | {(None, f"{i:05}", "two") for i in range(9)}
+    log = spark.createDataFrame(sorted(bought, key=str), "CustomerID string, StockCode string, InvoiceNo string")
+    found = B.product_similarity(log.withColumn("InvoiceDate", F.lit("2025-01-01")), blocks=3)
+    assert "Join" not in found._jdf.queryExecution().toString()
+
+    weights = Counter((code, customer) for customer, code, _ in bought)
+    vectors = {code: {c: w for (other, c), w in weights.items() if other == code} for code, _ in weights}
+    length = {code: math.sqrt(sum(w * w for w in v.values())) for code, v in vectors.items()}
+    expected = set()
+    for a, va in vectors.items():
+        dot = {b: sum(w * vb.get(c, 0) for c, w in va.items() if c is not None) for b, vb in vectors.items() if b != a}
+        best = sorted((-dot[b] / (length[a] * length[b]), b) for b in dot if dot[b])[:5]
+        expected |= {(a, n, b, -s) for n, (s, b) in enumerate(best, 1)}
+    assert set(map(tuple, found.collect())) == expected
