@@ -103,6 +103,10 @@ def _sizes(store: Store, table: str, part: str, theirs: Column) -> dict[int, tup
 def erase_customers(spark: SparkSession, tables_dir: str, customers: tuple[str, ...] = ("17321",)) -> DataFrame:
     """Rows before, erased and after in both logs and the running quantities."""
     store = state.seeded_store(spark, tables_dir)
-    audit = M.with_row_ids(V.audit_rows(read_feed(spark, tables_dir)), 0, ["batch_id", *S.LINE_COLUMNS])
-    store.replace_rows("retail_audit", audit.select(*S.AUDIT_LOG.fieldNames()), [])
+    # Numbering goes over the rejected lines twice; staged, they are parsed once.
+    rejected = V.audit_rows(read_feed(spark, tables_dir))
+    rejected.write.mode("overwrite").parquet(store.staged_feed)
+    staged = spark.read.schema(rejected.schema).parquet(store.staged_feed)
+    audit = M.with_row_ids(staged, 0, ["batch_id", *S.LINE_COLUMNS])
+    store.write_log_batches("retail_audit", audit.select(*S.AUDIT_LOG.fieldNames()))
     return spark.createDataFrame(erase(store, list(customers)), ERASED)

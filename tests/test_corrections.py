@@ -131,3 +131,18 @@ def test_erasing_counts_text_forms_of_a_number(spark, tiny):
 
     audit = V.audit_rows(feed).select("CustomerID").toPandas()["CustomerID"].dropna()
     assert found["audit_log"]["rows_erased"] == audit.str.strip(" ").str.fullmatch(r"[+]?0*17321([.][0-9]*)?").sum()
+
+
+def test_erasing_reads_the_feed_once(spark, tiny, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    lines = [(str(i), "1", None, "x", "", "", str(i % 3), "", 1, None) for i in range(30)]
+    feed = spark.createDataFrame(lines, S.FEED)
+    monkeypatch.setattr(corrections, "read_feed", lambda *_: feed.mapInArrow(counted, S.FEED))
+    found = {r["table_name"]: r["rows_before"] for r in corrections.erase_customers(spark, tiny).collect()}
+    assert (found["audit_log"], read.value) == (30, 30)
